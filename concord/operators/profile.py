@@ -8,11 +8,13 @@ with partial (map-side) aggregation; none joins raw rows.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from concord.functions.rules import (
     CUSTOMER,
@@ -23,9 +25,16 @@ from concord.functions.rules import (
     is_blank,
     key_usable,
 )
+from concord.functions.timing import micros_between
 from concord.operators import detect
 from concord.operators.keys import SIDE, comparable, key_counts, key_grid, tag_sources
 
+# Unicode White_Space characters (tab, LF, VT, FF, CR, space, NEL, no-break space and the
+# other Unicode spaces), in Java / RE2 regex syntax and as a Python regex class.
+UNICODE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+PY_UNICODE_SPACE_CLASS = "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_PY_EDGE_SPACE = re.compile(f"^{PY_UNICODE_SPACE_CLASS}+|{PY_UNICODE_SPACE_CLASS}+$")
+
 # Canonical customer key: upper-case 'CUST-' and five or more ASCII digits, nothing else.
 CANONICAL_KEY_PATTERN = r"\ACUST-[0-9]{5,}\z"
 
@@ -138,7 +147,7 @@ def update_lag_profile(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> Dat
     """Comparable pairs bucketed by how far apart their updated_at values are, and which side is newer."""
     grid = key_grid(a, b, spec, with_rows=True).where(comparable())
     ta, tb = F.col("row_a.updated_at"), F.col("row_b.updated_at")
-    d = F.abs(F.unix_micros(ta.cast("timestamp")) - F.unix_micros(tb.cast("timestamp")))
+    d = F.abs(micros_between(tb, ta))
     bucket = (
         F.when(ta.isNull() | tb.isNull(), "null")
         .when(d == 0, "equal")
@@ -166,7 +175,7 @@ def mismatch_recency(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataF
 def near_miss_form(c: str | Column) -> Column:
     """Normal form for near-miss matching: Unicode-trimmed, upper-cased, CUST- digits without leading zeros."""
     c = F.col(c) if isinstance(c, str) else c
-    trimmed = F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    trimmed = F.upper(F.regexp_replace(c, f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", ""))
     digits = F.regexp_extract(trimmed, r"\ACUST-([0-9]+)\z", 1)
     return F.when(
         trimmed.rlike(r"\ACUST-[0-9]+\z"),
@@ -226,10 +235,10 @@ def key_outcome_summary(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> Da
     ).agg(F.count(F.lit(1)).alias("keys"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_text(s: pd.Series) -> pd.Series:
     """NFC-normalise, strip Unicode white space and lower-case (Arrow-batched)."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
+    return s.map(lambda v: None if v is None else _PY_EDGE_SPACE.sub("", unicodedata.normalize("NFC", v)).lower())
 
 
 def cosmetic_mismatches(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
