@@ -26,3 +26,12 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
         + F.extract(F.lit("MINUTE"), iv).cast("bigint") * 60_000_000
         + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("bigint")
     )
+
+
+def as_instant(ntz: str | Column) -> Column:
+    """The TIMESTAMP_NTZ value read as UTC, as a TIMESTAMP (what streaming watermarks need).
+
+    Built from the microsecond distance to the epoch, so the session time zone plays no part.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(micros_between(epoch, ntz))
