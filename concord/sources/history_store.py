@@ -31,12 +31,16 @@ def _current(spark: SparkSession, root: str, row_schema: str) -> str:
     return path
 
 
+def _columns(schema: str) -> list[str]:
+    return [c.split(" ")[0] for c in schema.split(", ")]
+
+
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_latest(spark, f"{root}/runs", RUNS_SCHEMA)
+    return store.read_latest(spark, f"{root}/runs", RUNS_SCHEMA).select(*_columns(RUNS_SCHEMA))
 
 
 def read_issues(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_latest(spark, f"{root}/issues", ISSUES_SCHEMA)
+    return store.read_latest(spark, f"{root}/issues", ISSUES_SCHEMA).select(*_columns(ISSUES_SCHEMA))
 
 
 def _now() -> datetime.datetime:

@@ -37,8 +37,9 @@ def snapshot_counts(snapshot: DataFrame) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot (both systems, tagged)."""
-    return store.read_latest(spark, f"{root}/snapshot", SNAPSHOT_SCHEMA)
+    """The newest complete snapshot (both systems, tagged), columns in schema order."""
+    cols = [c.split(" ")[0] for c in SNAPSHOT_SCHEMA.split(", ")]
+    return store.read_latest(spark, f"{root}/snapshot", SNAPSHOT_SCHEMA).select(*cols)
 
 
 def read_systems(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
