@@ -187,16 +187,17 @@ def approx_missing_keys(
     """MISSING_IN_B / MISSING_IN_A via Bloom filters of each side's keys instead of a join.
 
     A key is reported only when the filter proves it absent, so there are no
-    false findings; a false positive (rate about `false_positive_rate`) only
-    hides a finding. Filters are sized from a HyperLogLog estimate; when a
-    filter would exceed `max_filter_bytes`, the exact plan runs instead.
+    false findings; a false positive (rate at most about `false_positive_rate`)
+    only hides a finding. Filters are sized from the row counts, an upper bound
+    on distinct keys; when a filter would exceed `max_filter_bytes`, the exact
+    plan runs instead.
     """
     spark = a.sparkSession
     usable = key_usable(spec)
-    keys_a = a.select(spec.key).where(usable).distinct()
-    keys_b = b.select(spec.key).where(usable).distinct()
-    est = approx_distinct_keys(a, b, spec).collect()
-    n_max = max([r["distinct_keys_estimate"] for r in est if r["scope"] in ("A", "B")] + [1.0]) * 1.05
+    keys_a = a.select(spec.key).where(usable)
+    keys_b = b.select(spec.key).where(usable)
+    # Row counts bound the distinct keys from above and come from Parquet footers cheaply.
+    n_max = float(max(a.count(), b.count(), 1))
     k = max(1, round(-math.log(false_positive_rate) / math.log(2)))
     m = int(math.ceil(-n_max * math.log(false_positive_rate) / (math.log(2) ** 2)))
     m = ((m + BITMAP_BITS - 1) // BITMAP_BITS) * BITMAP_BITS
