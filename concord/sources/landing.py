@@ -82,3 +82,24 @@ def duplicate_batches(landing: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.max("copies").alias("deliveries"))
         .where(F.col("deliveries") > 1)
     )
+
+
+def conform(records: DataFrame) -> DataFrame:
+    """Customer records in table order and types, for loads that must not drop rows.
+
+    An absent column is an error (raised when the plan is built); extra columns
+    are dropped. A value longer than its limit fails the job unless the excess
+    is only U+0020 spaces, in which case it is cut to the limit. Use
+    `quarantine` / `loadable` instead to set such rows aside.
+    """
+    missing = [c for c in ("customer_id", "name", "email", "city", "status", "updated_at") if c not in records.columns]
+    if missing:
+        raise ValueError(f"records lack columns: {missing}")
+    checked = []
+    for c, limit in LENGTH_LIMITS:
+        value = F.col(c).cast("string")
+        too_long = F.coalesce(F.length(F.rtrim(value, F.lit(" "))) > limit, F.lit(False))
+        fitted = F.when(F.length(value) > limit, F.substring(value, 1, limit)).otherwise(value)
+        message = F.concat(F.lit(f"{c} longer than {limit} characters: "), value)
+        checked.append(F.when(too_long, F.raise_error(message).cast("string")).otherwise(fitted).alias(c))
+    return records.select(*checked, F.col("updated_at").cast("timestamp_ntz").alias("updated_at"))

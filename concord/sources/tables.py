@@ -87,3 +87,28 @@ def system_b(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def both_systems(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return system_a(spark, base_dir), system_b(spark, base_dir)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    lower_id: int,
+    upper_id: int,
+    partitions: int,
+) -> DataFrame:
+    """Read a customer table from a database over JDBC, split into `partitions` ranges of its id.
+
+    Each partition issues its own range query, so the read is parallel; the
+    caller supplies the id bounds (for example from a MIN/MAX query).
+    """
+    return spark.read.jdbc(
+        url,
+        table,
+        column="id",
+        lowerBound=lower_id,
+        upperBound=upper_id,
+        numPartitions=partitions,
+        properties=properties,
+    ).select(*[c.split(" ")[0] for c in CUSTOMER_SCHEMA.split(", ")])

@@ -102,3 +102,19 @@ def test_feed_merge_is_idempotent_and_incremental_run_matches_full(spark, base,
     assert bag(tuple(r) for r in snapshots.read_snapshot(spark, root).collect()) == once
     ignored = spark.read.parquet(store.latest_path(spark, f"{root}/ignored_changes"))
     assert ignored.count() == changes.ignored_changes(updates).count()
+
+
+def test_conform_orders_types_and_checks_lengths(spark):
+    # Made-up records: one with an extra column, one over the name limit only by spaces.
+    rows = [("K1", "Ann", "a@b.io", "Oslo", "ACTIVE", "2024-01-01 00:00:00", "extra"),
+            ("K2", "B" * 100 + "   ", "b@b.io", "Rome", "ACTIVE", None, "extra")]
+    df = spark.createDataFrame(rows, "customer_id STRING, name STRING, email STRING, city STRING, status STRING, updated_at STRING, junk STRING")
+    out = landing.conform(df)
+    assert out.columns == ["customer_id", "name", "email", "city", "status", "updated_at"]
+    got = {r.customer_id: r for r in out.collect()}
+    assert len(got["K2"].name) == 100 and str(got["K1"].updated_at) == "2024-01-01 00:00:00"
+    with pytest.raises(ValueError):
+        landing.conform(df.drop("city"))
+    too_long = spark.createDataFrame([("K3" * 11, "x", "x@y.io", "c", "ACTIVE", None, "")], df.schema)
+    with pytest.raises(Exception):
+        landing.conform(too_long).collect()
