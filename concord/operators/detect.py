@@ -22,7 +22,7 @@ from concord.functions.rules import (
     as_text,
     first_failure,
 )
-from concord.operators.keys import SIDE, comparable, key_grid, key_counts, tag_sources
+from concord.operators.keys import SIDE, comparable, key_counts, key_grid, key_grid_tagged, tag_sources
 
 ISSUE_COLUMNS = (
     "issue_type",
@@ -129,9 +129,12 @@ def invalid_records(
     Row-wise only: no shuffle unless ordering is requested. Identical rows give
     identical findings; nothing is merged.
     """
-    cols = list(dict.fromkeys([spec.key, "email", "status"]))
-    tagged = tag_sources(a.select(*cols), b.select(*cols))
-    out = (
+    out = _invalid_tagged(tag_sources(a, b), spec)
+    return out.orderBy(SIDE, F.asc_nulls_last(spec.key)) if ordered else out
+
+
+def _invalid_tagged(tagged: DataFrame, spec: Spec) -> DataFrame:
+    return (
         tagged.select(SIDE, spec.key, first_failure(spec).alias("v"))
         .where(F.col("v").isNotNull())
         .select(
@@ -142,11 +145,10 @@ def invalid_records(
             F.col("v.reason").alias("reason"),
         )
     )
-    return out.orderBy(SIDE, F.asc_nulls_last(spec.key)) if ordered else out
 
 
-def _invalid_issues(a: DataFrame, b: DataFrame, spec: Spec) -> DataFrame:
-    return invalid_records(a, b, spec).select(
+def _invalid_issues(tagged: DataFrame, spec: Spec) -> DataFrame:
+    return _invalid_tagged(tagged, spec).select(
         "issue_type",
         F.col(spec.key).alias("customer_id"),
         SIDE,
@@ -157,9 +159,9 @@ def _invalid_issues(a: DataFrame, b: DataFrame, spec: Spec) -> DataFrame:
     )
 
 
-def key_findings(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
+def key_findings(tagged: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     """DUPLICATE, MISSING_IN_A/B and FIELD_MISMATCH findings in issue-log shape, one shuffle."""
-    grid = key_grid(a, b, spec, with_rows=True)
+    grid = key_grid_tagged(tagged, spec, with_rows=True)
     key = F.col(spec.key)
     a_n, b_n = F.col("rows_in_a"), F.col("rows_in_b")
 
@@ -184,10 +186,15 @@ def reconcile(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, ordered: bool =
     Identical findings are kept as repeats. Swapping A and B swaps 'A'/'B',
     MISSING_IN_A/MISSING_IN_B and the two value columns.
     """
-    out = key_findings(a, b, spec).unionByName(_invalid_issues(a, b, spec))
+    out = reconcile_tagged(tag_sources(a, b), spec)
     return out.orderBy("issue_type", F.asc_nulls_last("customer_id"), "source_system", "field") if ordered else out
 
 
+def reconcile_tagged(tagged: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
+    """`reconcile` over rows already stacked with a source_system tag (A and B in one frame)."""
+    return key_findings(tagged, spec).unionByName(_invalid_issues(tagged, spec))
+
+
 def reconcile_by_detectors(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     """The same bag as `reconcile`, built as a union of the four separate detectors."""
     dup = duplicates(a, b, spec).select(
@@ -217,7 +224,7 @@ def reconcile_by_detectors(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) ->
         "value_in_b",
         F.lit(None).cast("string").alias("details"),
     )
-    return dup.unionByName(miss).unionByName(mm).unionByName(_invalid_issues(a, b, spec))
+    return dup.unionByName(miss).unionByName(mm).unionByName(_invalid_issues(tag_sources(a, b), spec))
 
 
 def table_diff(a: DataFrame, b: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -48,12 +48,12 @@ def key_grid(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, with_rows: bool
     One shuffle on the key; no join, so a key repeated on both sides cannot
     multiply into m x n rows.
     """
-    has_id = "id" in a.columns and "id" in b.columns
-    payload = (["id"] if has_id else []) + list(spec.compare)
-    needed = list(dict.fromkeys(list(spec.keys) + payload))
-    rule_cols = {"email", "status"}
-    extra = [c for c in rule_cols if c in a.columns and c not in needed]
-    tagged = tag_sources(a.select(*needed, *extra), b.select(*needed, *extra))
+    return key_grid_tagged(tag_sources(a, b), spec, with_rows)
+
+
+def key_grid_tagged(tagged: DataFrame, spec: Spec = CUSTOMER, with_rows: bool = False) -> DataFrame:
+    """`key_grid` over rows already stacked with a source_system tag."""
+    payload = (["id"] if "id" in tagged.columns else []) + list(spec.compare)
     is_a = F.col(SIDE) == "A"
     is_b = F.col(SIDE) == "B"
     aggs = [F.count_if(is_a).alias("rows_in_a"), F.count_if(is_b).alias("rows_in_b")]
