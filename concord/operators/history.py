@@ -127,8 +127,8 @@ def _identities(runs: DataFrame, issues: DataFrame) -> DataFrame:
     return issues.select("run_id", *IDENTITY).distinct().join(ok, "run_id")
 
 
-def issue_diff_between_runs(runs: DataFrame, issues: DataFrame) -> DataFrame:
-    """Per successful run after the first: identities new since, and resolved since, the previous one."""
+def _identity_presence(runs: DataFrame, issues: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per consecutive pair of successful runs and identity: whether it is in the run (in_cur) and in the previous one (in_prev)."""
     ok = _successful(runs).select("run_id", "started_at")
     pairs = with_previous(ok, ["started_at", "run_id"], "run_id", "previous_run_id").where(
         F.col("previous_run_id").isNotNull()
@@ -140,17 +140,37 @@ def issue_diff_between_runs(runs: DataFrame, issues: DataFrame) -> DataFrame:
     before = ids.withColumnRenamed("run_id", "previous_run_id").join(pairs, "previous_run_id").select(
         "run_id", "previous_run_id", *IDENTITY, F.lit(0).alias("in_cur"), F.lit(1).alias("in_prev")
     )
-    both = current.unionByName(before).groupBy("run_id", "previous_run_id", *IDENTITY).agg(
+    presence = current.unionByName(before).groupBy("run_id", "previous_run_id", *IDENTITY).agg(
         F.max("in_cur").alias("in_cur"), F.max("in_prev").alias("in_prev")
     )
+    return presence, pairs
+
+
+def issue_diff_between_runs(runs: DataFrame, issues: DataFrame) -> DataFrame:
+    """Per successful run after the first: identities new since, and resolved since, the previous one."""
+    presence, _ = _identity_presence(runs, issues)
     change = F.when((F.col("in_cur") == 1) & (F.col("in_prev") == 0), "new").when(
         (F.col("in_cur") == 0) & (F.col("in_prev") == 1), "resolved"
     )
-    return both.select("run_id", "previous_run_id", change.alias("change"), *IDENTITY).where(
+    return presence.select("run_id", "previous_run_id", change.alias("change"), *IDENTITY).where(
         F.col("change").isNotNull()
     )
 
 
+def run_issue_churn(runs: DataFrame, issues: DataFrame) -> DataFrame:
+    """Per successful run after the first: identities new, resolved and persisting since the previous successful run."""
+    presence, pairs = _identity_presence(runs, issues)
+    cur, prev = F.col("in_cur") == 1, F.col("in_prev") == 1
+    counts = presence.groupBy("run_id", "previous_run_id").agg(
+        F.count_if(cur & ~prev).alias("new_issues"),
+        F.count_if(prev & ~cur).alias("resolved_issues"),
+        F.count_if(cur & prev).alias("persisting_issues"),
+    )
+    return pairs.join(counts, ["run_id", "previous_run_id"], "left").select(
+        "run_id", "previous_run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("new_issues", "resolved_issues", "persisting_issues")]
+    )
+
+
 def issue_age(runs: DataFrame, issues: DataFrame) -> DataFrame:
     """For the latest successful run's identities: first sighting and number of successful runs holding each."""
     ok = _successful(runs)

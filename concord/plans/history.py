@@ -190,3 +190,26 @@ FIELD_MISMATCH_PROFILE_SQL = """
 SELECT run_id, field, count(*) AS mismatches FROM reconciliation_issues
 WHERE issue_type = 'FIELD_MISMATCH' GROUP BY run_id, field
 """
+
+
+def run_issue_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per successful run: issue identities new, resolved and persisting since the previous successful run."""
+    return history.run_issue_churn(*_tables(spark, base_dir))
+
+
+RUN_ISSUE_CHURN_SQL = """
+WITH ok AS (SELECT run_id, lag(run_id) OVER (ORDER BY started_at, run_id) AS previous_run_id
+            FROM reconciliation_runs WHERE status = 'SUCCEEDED'),
+ids AS (SELECT DISTINCT run_id, issue_type, customer_id, source_system, field FROM reconciliation_issues),
+pairs AS (SELECT * FROM ok WHERE previous_run_id IS NOT NULL),
+c AS (SELECT p.run_id, p.previous_run_id, i.issue_type, i.customer_id, i.source_system, i.field
+      FROM pairs p JOIN ids i ON i.run_id = p.run_id),
+v AS (SELECT p.run_id, p.previous_run_id, i.issue_type, i.customer_id, i.source_system, i.field
+      FROM pairs p JOIN ids i ON i.run_id = p.previous_run_id),
+both_ AS (SELECT * FROM c INTERSECT SELECT * FROM v)
+SELECT p.run_id, p.previous_run_id,
+  (SELECT count(*) FROM (SELECT * FROM c WHERE c.run_id = p.run_id EXCEPT SELECT * FROM v WHERE v.run_id = p.run_id)) AS new_issues,
+  (SELECT count(*) FROM (SELECT * FROM v WHERE v.run_id = p.run_id EXCEPT SELECT * FROM c WHERE c.run_id = p.run_id)) AS resolved_issues,
+  (SELECT count(*) FROM both_ WHERE both_.run_id = p.run_id) AS persisting_issues
+FROM pairs p
+"""

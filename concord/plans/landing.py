@@ -55,3 +55,22 @@ SELECT batch_id, count(*) AS lines, max(copies) AS deliveries FROM (
   SELECT batch_id, record_no, count(*) AS copies FROM customer_landing GROUP BY batch_id, record_no
 ) x GROUP BY batch_id HAVING max(copies) > 1
 """
+
+
+def landing_batch_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract batch: lines, loaded, rejected by reason family, and deliveries."""
+    return landing.batch_quality(_lines(spark, base_dir))
+
+
+LANDING_BATCH_QUALITY_SQL = f"""
+WITH j AS ({JUDGED_LINES_SQL}),
+d AS (SELECT batch_id, max(copies) AS deliveries FROM (
+        SELECT batch_id, record_no, count(*) AS copies FROM customer_landing GROUP BY ALL) x GROUP BY batch_id)
+SELECT j.batch_id, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS loaded,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason = 'unknown_system') AS unknown_system,
+       count(*) FILTER (WHERE starts_with(reason, 'too_long_')) AS too_long,
+       count(*) FILTER (WHERE reason = 'bad_updated_at') AS bad_updated_at,
+       any_value(d.deliveries) AS deliveries
+FROM j JOIN d USING (batch_id) GROUP BY j.batch_id
+"""

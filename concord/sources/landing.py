@@ -103,3 +103,19 @@ def conform(records: DataFrame) -> DataFrame:
         message = F.concat(F.lit(f"{c} longer than {limit} characters: "), value)
         checked.append(F.when(too_long, F.raise_error(message).cast("string")).otherwise(fitted).alias(c))
     return records.select(*checked, F.col("updated_at").cast("timestamp_ntz").alias("updated_at"))
+
+
+def batch_quality(landing: DataFrame) -> DataFrame:
+    """Per extract batch: distinct lines, lines loaded and rejected (by reason family), and the most copies of a line."""
+    per_line = landing.groupBy("batch_id", "record_no").agg(F.count(F.lit(1)).alias("copies"))
+    reasons = judged_lines(landing).select("batch_id", "reason")
+    judged = reasons.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.count_if(F.col("reason") == "unknown_system").alias("unknown_system"),
+        F.count_if(F.col("reason").startswith("too_long_")).alias("too_long"),
+        F.count_if(F.col("reason") == "bad_updated_at").alias("bad_updated_at"),
+    )
+    copies = per_line.groupBy("batch_id").agg(F.max("copies").alias("deliveries"))
+    return judged.join(copies, "batch_id")
