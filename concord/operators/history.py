@@ -171,6 +171,31 @@ def run_issue_churn(runs: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def issue_resolution_time(runs: DataFrame, issues: DataFrame) -> DataFrame:
+    """Per issue identity resolved by a successful run: when it was first seen and how long it stayed open.
+
+    A resolution always follows a sighting, so the first sighting before it is
+    the identity's first sighting in any successful run: one row per identity,
+    joined (nulls equal) to the resolutions; no pairing of runs.
+    """
+    presence, _ = _identity_presence(runs, issues)
+    resolved = presence.where((F.col("in_prev") == 1) & (F.col("in_cur") == 0)).select("run_id", *IDENTITY)
+    first = _identities(runs, issues).groupBy(*IDENTITY).agg(F.min("started_at").alias("first_seen_at"))
+    starts = _successful(runs).select("run_id", F.col("started_at").alias("resolved_at"))
+    same = None
+    for c in IDENTITY:
+        cond = resolved[c].eqNullSafe(first[c])
+        same = cond if same is None else same & cond
+    joined = resolved.join(first, same).select("run_id", *[resolved[c] for c in IDENTITY], "first_seen_at")
+    return joined.join(starts, "run_id").select(
+        F.col("run_id").alias("resolved_by_run_id"),
+        *IDENTITY,
+        "first_seen_at",
+        "resolved_at",
+        seconds_between("first_seen_at", "resolved_at").alias("open_seconds"),
+    )
+
+
 def issue_age(runs: DataFrame, issues: DataFrame) -> DataFrame:
     """For the latest successful run's identities: first sighting and number of successful runs holding each."""
     ok = _successful(runs)

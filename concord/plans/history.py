@@ -213,3 +213,22 @@ SELECT p.run_id, p.previous_run_id,
   (SELECT count(*) FROM both_ WHERE both_.run_id = p.run_id) AS persisting_issues
 FROM pairs p
 """
+
+
+def issue_resolution_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issue identities resolved by each successful run, with how long they stayed open."""
+    return history.issue_resolution_time(*_tables(spark, base_dir))
+
+
+ISSUE_RESOLUTION_TIME_SQL = f"""
+WITH diff AS ({ISSUE_DIFF_BETWEEN_RUNS_SQL}),
+ok AS (SELECT run_id, started_at FROM reconciliation_runs WHERE status = 'SUCCEEDED'),
+firsts AS (SELECT i.issue_type, i.customer_id, i.source_system, i.field, min(ok.started_at) AS first_seen_at
+           FROM reconciliation_issues i JOIN ok USING (run_id) GROUP BY ALL)
+SELECT d.run_id AS resolved_by_run_id, d.issue_type, d.customer_id, d.source_system, d.field, f.first_seen_at,
+       ok.started_at AS resolved_at, (epoch_us(ok.started_at) - epoch_us(f.first_seen_at)) / 1000000.0 AS open_seconds
+FROM diff d JOIN ok ON ok.run_id = d.run_id
+JOIN firsts f ON d.issue_type IS NOT DISTINCT FROM f.issue_type AND d.customer_id IS NOT DISTINCT FROM f.customer_id
+  AND d.source_system IS NOT DISTINCT FROM f.source_system AND d.field IS NOT DISTINCT FROM f.field
+WHERE d.change = 'resolved'
+"""
