@@ -87,3 +87,69 @@ def test_fused_run_matches_rule_model(spark, a, b):
     got = collections.Counter(tuple(r) for r in detect.reconcile(fa, fb).collect())
     assert got == model(a, b)
     assert got == collections.Counter(tuple(r) for r in detect.reconcile_by_detectors(fa, fb).collect())
+
+
+FEED_SCHEMA = (
+    "change_id BIGINT, system STRING, op STRING, customer_id STRING, name STRING, email STRING, city STRING, "
+    "status STRING, updated_at TIMESTAMP_NTZ, event_time TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ"
+)
+T0 = datetime.datetime(2026, 8, 1)
+
+changes_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["A", "B", "a", None]),
+        st.sampled_from(["UPSERT", "DELETE", "upsert", None]),
+        st.sampled_from(["K1", "K2", "K3"]),
+        st.sampled_from(["Ann", "Bo"]),
+        st.integers(0, 3),
+        st.booleans(),
+    ),
+    max_size=10,
+)
+
+
+def apply_model(base_a, base_b, feed):
+    """Latest event_time wins per system and key (ties: greatest change_id); UPSERT keeps one row, DELETE none."""
+    winners = {}
+    for row in feed:
+        cid, system, op, key, name, minute = row[0], row[1], row[2], row[3], row[4], row[9]
+        if op not in ("UPSERT", "DELETE") or system not in ("A", "B"):
+            continue
+        rank = (minute, cid)
+        if (system, key) not in winners or rank > winners[(system, key)][0]:
+            winners[(system, key)] = (rank, op, name)
+    out = collections.Counter()
+    for system, rows_ in (("A", base_a), ("B", base_b)):
+        for r in rows_:
+            if (system, r[1]) not in winners:
+                out[(system, r[1], r[2])] += 1
+    for (system, key), (_, op, name) in winners.items():
+        if op == "UPSERT":
+            out[(system, key, name)] += 1
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(feed=changes_strategy)
+def test_feed_merge_matches_model(spark, feed):
+    from concord.operators import changes
+
+    base_a = [(1, "K1", "Old", "o@x.io", "Oslo", "ACTIVE", T0), (2, "K1", "Old2", "o@x.io", "Oslo", "ACTIVE", T0)]
+    base_b = [(1, "K2", "Old", "o@x.io", "Oslo", "ACTIVE", T0)]
+    rows_ = []
+    for i, (system, op, key, name, minute, redeliver) in enumerate(feed):
+        event = T0 + datetime.timedelta(minutes=minute)
+        row = (100 + i, system, op, key, name, "n@x.io", "Rome", "ACTIVE", event, event, T0 + datetime.timedelta(days=1, minutes=i))
+        rows_.append(row)
+        if redeliver:
+            rows_.append(row)
+    a = spark.createDataFrame(base_a, CUSTOMER_SCHEMA)
+    b = spark.createDataFrame(base_b, CUSTOMER_SCHEMA)
+    feed_df = spark.createDataFrame(rows_, FEED_SCHEMA)
+    merged = changes.apply_changes(a, b, feed_df)
+    got = collections.Counter((r.source_system, r.customer_id, r.name) for r in merged.collect())
+    assert got == apply_model(base_a, base_b, rows_)
+    ids = [(r.source_system, r.id) for r in merged.collect()]
+    assert len(ids) == len(set(ids))
+    twice = changes.apply_changes(*changes.split_systems(merged), feed_df)
+    assert collections.Counter(tuple(r) for r in twice.collect()) == collections.Counter(tuple(r) for r in merged.collect())
