@@ -226,3 +226,16 @@ def test_tables_identical_and_diff(spark, tables):
     doubled = a.unionByName(a.limit(1))
     diff = detect.table_diff(a, doubled).collect()
     assert len(diff) == 1 and diff[0].count_in_a == 1 and diff[0].count_in_b == 2
+
+
+def test_composite_keys_for_duplicates_and_missing(spark):
+    from concord.functions.rules import Spec
+
+    spec = Spec(keys=("order_key", "line"), compare=(), rules=())
+    # Made-up line items: (1, 1) twice in A, (2, 1) only in A, (3, 1) only in B, a null part is unusable.
+    a = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (None, 1), (4, 1)], "order_key BIGINT, line INT")
+    b = spark.createDataFrame([(3, 1), (4, 1), (1, 1)], "order_key BIGINT, line INT")
+    dups = {tuple(r) for r in detect.duplicates(a, b, spec).collect()}
+    assert dups == {("DUPLICATE", "A", 1, 1, 2)}
+    miss = {tuple(r) for r in detect.missing(a, b, spec).collect()}
+    assert miss == {("MISSING_IN_B", 2, 1), ("MISSING_IN_A", 3, 1)}
