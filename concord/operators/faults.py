@@ -70,12 +70,12 @@ def _plan_key_status(base: DataFrame, plan: DataFrame) -> DataFrame:
 def split_plan(base: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(applied, rejected): rejected rows carry a `reason` (absent_target, repeated_target)."""
     status = _plan_key_status(base, plan)
-    judged = plan.join(status, KEY, "left").withColumn(
+    checked = plan.join(status, KEY, "left").withColumn(
         "reject_reason",
         F.when(F.col("base_rows") != 1, "absent_target").when(F.col("plan_rows") > 1, "repeated_target"),
     )
-    applied = judged.where(F.col("reject_reason").isNull()).drop("plan_rows", "base_rows", "reject_reason")
-    rejected = judged.where(F.col("reject_reason").isNotNull()).drop("plan_rows", "base_rows")
+    applied = checked.where(F.col("reject_reason").isNull()).drop("plan_rows", "base_rows", "reject_reason")
+    rejected = checked.where(F.col("reject_reason").isNotNull()).drop("plan_rows", "base_rows")
     return applied, rejected
 
 

@@ -35,19 +35,19 @@ _REASON = "CASE WHEN system IS NULL OR system NOT IN ('A', 'B') THEN 'unknown_sy
     f"WHEN length(rtrim({c}, ' ')) > {n} THEN 'too_long_{c}'" for c, n in landing.LENGTH_LIMITS
 ) + f" WHEN updated_at IS NOT NULL AND updated_at <> '' AND NOT ({_TIME_OK}) THEN 'bad_updated_at' END"
 
-JUDGED_LINES_SQL = f"""
+CHECKED_LINES_SQL = f"""
 SELECT *, {_REASON} AS reason FROM (
   SELECT * FROM customer_landing QUALIFY row_number() OVER (PARTITION BY record_no) = 1
 ) l
 """
 
-LANDING_QUARANTINE_SQL = f"SELECT record_no, batch_id, reason FROM ({JUDGED_LINES_SQL}) j WHERE reason IS NOT NULL"
+LANDING_QUARANTINE_SQL = f"SELECT record_no, batch_id, reason FROM ({CHECKED_LINES_SQL}) j WHERE reason IS NOT NULL"
 
 LOAD_CUSTOMER_SNAPSHOTS_SQL = f"""
 SELECT record_no, system AS source_system, record_no AS id,
   {", ".join(f"CASE WHEN length({c}) > {n} THEN substr({c}, 1, {n}) ELSE {c} END AS {c}" for c, n in landing.LENGTH_LIMITS)},
   CASE WHEN {_TIME_OK} THEN TRY_CAST(replace(updated_at, 'T', ' ') AS TIMESTAMP) END AS updated_at
-FROM ({JUDGED_LINES_SQL}) j WHERE reason IS NULL
+FROM ({CHECKED_LINES_SQL}) j WHERE reason IS NULL
 """
 
 LANDING_DUPLICATE_BATCHES_SQL = """
@@ -63,7 +63,7 @@ def landing_batch_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LANDING_BATCH_QUALITY_SQL = f"""
-WITH j AS ({JUDGED_LINES_SQL}),
+WITH j AS ({CHECKED_LINES_SQL}),
 d AS (SELECT batch_id, max(copies) AS deliveries FROM (
         SELECT batch_id, record_no, count(*) AS copies FROM customer_landing GROUP BY ALL) x GROUP BY batch_id)
 SELECT j.batch_id, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS loaded,

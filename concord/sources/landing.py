@@ -4,7 +4,7 @@ Lines delivered more than once (same record_no) count once. A line is
 rejected with the first failing reason: unknown system, a value over its
 length limit (unless the excess is only U+0020 spaces), or an unreadable
 update time. Everything else is loaded raw: keys, emails and statuses are not
-judged here; the reconciliation checks report them.
+assessed here; the reconciliation checks report them.
 """
 
 from __future__ import annotations
@@ -45,13 +45,13 @@ def reject_reason() -> Column:
     return reason.when(has_time & parsed_updated_at("updated_at").isNull(), F.lit("bad_updated_at"))
 
 
-def judged_lines(landing: DataFrame) -> DataFrame:
+def checked_lines(landing: DataFrame) -> DataFrame:
     return unique_lines(landing).withColumn("reason", reject_reason())
 
 
 def quarantine(landing: DataFrame) -> DataFrame:
     """(record_no, batch_id, reason) of every line that cannot be loaded."""
-    return judged_lines(landing).where(F.col("reason").isNotNull()).select("record_no", "batch_id", "reason")
+    return checked_lines(landing).where(F.col("reason").isNotNull()).select("record_no", "batch_id", "reason")
 
 
 def _cut(c: str, limit: int) -> Column:
@@ -64,7 +64,7 @@ def loadable(landing: DataFrame) -> DataFrame:
     The surrogate id is the line's record_no: unique over both systems, and the
     same on every retry or reload of the same lines.
     """
-    ok = judged_lines(landing).where(F.col("reason").isNull())
+    ok = checked_lines(landing).where(F.col("reason").isNull())
     return ok.select(
         "record_no",
         F.col("system").alias("source_system"),
@@ -108,8 +108,8 @@ def conform(records: DataFrame) -> DataFrame:
 def batch_quality(landing: DataFrame) -> DataFrame:
     """Per extract batch: distinct lines, lines loaded and rejected (by reason family), and the most copies of a line."""
     per_line = landing.groupBy("batch_id", "record_no").agg(F.count(F.lit(1)).alias("copies"))
-    reasons = judged_lines(landing).select("batch_id", "reason")
-    judged = reasons.groupBy("batch_id").agg(
+    reasons = checked_lines(landing).select("batch_id", "reason")
+    per_batch = reasons.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -118,4 +118,4 @@ def batch_quality(landing: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "bad_updated_at").alias("bad_updated_at"),
     )
     copies = per_line.groupBy("batch_id").agg(F.max("copies").alias("deliveries"))
-    return judged.join(copies, "batch_id")
+    return per_batch.join(copies, "batch_id")
