@@ -36,7 +36,7 @@ def late_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LATE_CHANGES_SQL = f"""
 SELECT change_id, system, customer_id, event_time, ingested_at,
-       (epoch_us(ingested_at) - epoch_us(event_time)) / 1000000.0 AS lateness_seconds
+       ((epoch_us(ingested_at) - epoch_us(event_time)) / 1000000.0)::DOUBLE AS lateness_seconds
 FROM ({DEDUP_SQL}) c WHERE epoch_us(ingested_at) - epoch_us(event_time) > 86400000000
 """
 

@@ -30,7 +30,7 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 RUN_SUMMARY_SQL = f"""
 SELECT r.run_id, r.status, r.started_at, r.finished_at,
-       (epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1000000.0 AS duration_seconds,
+       ((epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1000000.0)::DOUBLE AS duration_seconds,
        coalesce(c.stored_issues, 0) AS stored_issues, coalesce(c.duplicate, 0) AS duplicate,
        coalesce(c.missing_in_a, 0) AS missing_in_a, coalesce(c.missing_in_b, 0) AS missing_in_b,
        coalesce(c.field_mismatch, 0) AS field_mismatch, coalesce(c.invalid_record, 0) AS invalid_record
@@ -226,7 +226,7 @@ ok AS (SELECT run_id, started_at FROM reconciliation_runs WHERE status = 'SUCCEE
 firsts AS (SELECT i.issue_type, i.customer_id, i.source_system, i.field, min(ok.started_at) AS first_seen_at
            FROM reconciliation_issues i JOIN ok USING (run_id) GROUP BY ALL)
 SELECT d.run_id AS resolved_by_run_id, d.issue_type, d.customer_id, d.source_system, d.field, f.first_seen_at,
-       ok.started_at AS resolved_at, (epoch_us(ok.started_at) - epoch_us(f.first_seen_at)) / 1000000.0 AS open_seconds
+       ok.started_at AS resolved_at, ((epoch_us(ok.started_at) - epoch_us(f.first_seen_at)) / 1000000.0)::DOUBLE AS open_seconds
 FROM diff d JOIN ok ON ok.run_id = d.run_id
 JOIN firsts f ON d.issue_type IS NOT DISTINCT FROM f.issue_type AND d.customer_id IS NOT DISTINCT FROM f.customer_id
   AND d.source_system IS NOT DISTINCT FROM f.source_system AND d.field IS NOT DISTINCT FROM f.field
