@@ -147,8 +147,14 @@ def update_lag_profile(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> Dat
     """Comparable pairs bucketed by how far apart their updated_at values are, and which side is newer."""
     grid = key_grid(a, b, spec, with_rows=True).where(comparable())
     ta, tb = F.col("row_a.updated_at"), F.col("row_b.updated_at")
+    bucket = _lag_bucket(ta, tb)
+    newer = F.when(ta > tb, "A").when(tb > ta, "B")
+    return grid.groupBy(bucket.alias("bucket"), newer.alias("newer_side")).agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def _lag_bucket(ta: Column, tb: Column) -> Column:
     d = F.abs(micros_between(tb, ta))
-    bucket = (
+    return (
         F.when(ta.isNull() | tb.isNull(), "null")
         .when(d == 0, "equal")
         .when(d < _MICROS["1s"], "<1s")
@@ -158,8 +164,36 @@ def update_lag_profile(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> Dat
         .when(d < 30 * _MICROS["1d"], "<30d")
         .otherwise(">=30d")
     )
-    newer = F.when(ta > tb, "A").when(tb > ta, "B")
-    return grid.groupBy(bucket.alias("bucket"), newer.alias("newer_side")).agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def field_drift_by_source_lag(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
+    """Per update-time gap bucket and compared field (updated_at excluded): pairs, mismatches and their rate.
+
+    Stale copies show up as mismatches concentrated in the large-gap buckets;
+    real conflicts show up even where both systems were updated together.
+    """
+    grid = key_grid(a, b, spec, with_rows=True).where(comparable())
+    bucket = _lag_bucket(F.col("row_a.updated_at"), F.col("row_b.updated_at"))
+    fields = [f for f in spec.compare if f != "updated_at"]
+    per_pair = grid.select(
+        bucket.alias("bucket"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f).alias("field"),
+                        (~F.col(f"row_a.{f}").eqNullSafe(F.col(f"row_b.{f}"))).cast("int").alias("differs"),
+                    )
+                    for f in fields
+                ]
+            )
+        ),
+    )
+    return per_pair.groupBy("bucket", "field").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("differs").cast("bigint").alias("mismatches"),
+        (F.sum("differs") / F.count(F.lit(1))).alias("mismatch_rate"),
+    )
 
 
 def mismatch_recency(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:

@@ -237,3 +237,27 @@ UNION ALL
 SELECT DISTINCT 'MISSING_IN_ORDERS', l_orderkey FROM lineitem
 WHERE l_orderkey IS NOT NULL AND l_orderkey NOT IN (SELECT o_orderkey FROM orders WHERE o_orderkey IS NOT NULL)
 """
+
+
+def field_drift_by_source_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field mismatch rates of comparable pairs by how far apart the two update times are."""
+    return profile.field_drift_by_source_lag(*both_systems(spark, base_dir))
+
+
+_LAG_BUCKET_SQL = """CASE WHEN a_updated_at IS NULL OR b_updated_at IS NULL THEN 'null'
+            WHEN d = 0 THEN 'equal' WHEN d < 1000000 THEN '<1s' WHEN d < 60000000 THEN '<1m'
+            WHEN d < 3600000000 THEN '<1h' WHEN d < 86400000000 THEN '<1d'
+            WHEN d < 30 * 86400000000 THEN '<30d' ELSE '>=30d' END"""
+
+FIELD_DRIFT_BY_SOURCE_LAG_SQL = f"""
+WITH p AS (SELECT *, abs(epoch_us(a_updated_at) - epoch_us(b_updated_at)) AS d FROM ({PAIRABLE_ROWS_SQL}) x),
+f AS (
+  SELECT {_LAG_BUCKET_SQL} AS bucket, 'name' AS field, (a_name IS DISTINCT FROM b_name)::INT AS differs FROM p
+  UNION ALL SELECT {_LAG_BUCKET_SQL}, 'email', (a_email IS DISTINCT FROM b_email)::INT FROM p
+  UNION ALL SELECT {_LAG_BUCKET_SQL}, 'city', (a_city IS DISTINCT FROM b_city)::INT FROM p
+  UNION ALL SELECT {_LAG_BUCKET_SQL}, 'status', (a_status IS DISTINCT FROM b_status)::INT FROM p
+)
+SELECT bucket, field, count(*) AS pairs, sum(differs)::BIGINT AS mismatches,
+       (sum(differs) / count(*))::DOUBLE AS mismatch_rate
+FROM f GROUP BY bucket, field
+"""
