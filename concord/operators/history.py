@@ -196,6 +196,33 @@ def issue_resolution_time(runs: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def latest_run_comparison(runs: DataFrame, issues: DataFrame) -> DataFrame:
+    """Findings whose copy count differs between the two latest successful runs (values included, nulls equal).
+
+    The two run ids come from two global aggregates over the run table; the
+    issues of those runs are compared in one aggregation on every issue column.
+    """
+    ok = _successful(runs).select("run_id", "started_at")
+    order = F.struct("started_at", "run_id")
+    latest = ok.agg(F.max(order).getField("run_id").alias("latest_run_id"))
+    previous = (
+        ok.crossJoin(F.broadcast(latest))
+        .where(F.col("run_id") != F.col("latest_run_id"))
+        .agg(F.max(order).getField("run_id").alias("previous_run_id"))
+    )
+    # One row each: bounded, safe to broadcast.
+    pair = F.broadcast(latest.crossJoin(previous))
+    cols = [c for c in issues.columns if c not in ("issue_id", "run_id")]
+    tagged = issues.join(pair, (F.col("run_id") == F.col("latest_run_id")) | (F.col("run_id") == F.col("previous_run_id")))
+    counts = tagged.groupBy("latest_run_id", "previous_run_id", *cols).agg(
+        F.count_if(F.col("run_id") == F.col("latest_run_id")).alias("copies_in_latest"),
+        F.count_if(F.col("run_id") == F.col("previous_run_id")).alias("copies_in_previous"),
+    )
+    return counts.where(F.col("copies_in_latest") != F.col("copies_in_previous")).select(
+        "latest_run_id", "previous_run_id", *cols, "copies_in_latest", "copies_in_previous"
+    )
+
+
 def issue_age(runs: DataFrame, issues: DataFrame) -> DataFrame:
     """For the latest successful run's identities: first sighting and number of successful runs holding each."""
     ok = _successful(runs)

@@ -232,3 +232,25 @@ JOIN firsts f ON d.issue_type IS NOT DISTINCT FROM f.issue_type AND d.customer_i
   AND d.source_system IS NOT DISTINCT FROM f.source_system AND d.field IS NOT DISTINCT FROM f.field
 WHERE d.change = 'resolved'
 """
+
+
+def latest_run_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings whose copy count differs between the two latest successful runs."""
+    return history.latest_run_comparison(*_tables(spark, base_dir))
+
+
+LATEST_RUN_COMPARISON_SQL = """
+WITH ok AS (SELECT run_id, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS r
+            FROM reconciliation_runs WHERE status = 'SUCCEEDED'),
+p AS (SELECT (SELECT run_id FROM ok WHERE r = 1) AS latest_run_id, (SELECT run_id FROM ok WHERE r = 2) AS previous_run_id),
+c AS (
+  SELECT p.latest_run_id, p.previous_run_id, i.issue_type, i.customer_id, i.source_system, i.field,
+         i.value_in_a, i.value_in_b, i.details,
+         count(*) FILTER (WHERE i.run_id = p.latest_run_id) AS copies_in_latest,
+         count(*) FILTER (WHERE i.run_id = p.previous_run_id) AS copies_in_previous
+  FROM reconciliation_issues i, p
+  WHERE i.run_id = p.latest_run_id OR i.run_id = p.previous_run_id
+  GROUP BY ALL
+)
+SELECT * FROM c WHERE copies_in_latest <> copies_in_previous
+"""
