@@ -195,6 +195,66 @@ def reconcile_tagged(tagged: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     return key_findings(tagged, spec).unionByName(_invalid_issues(tagged, spec))
 
 
+def reconcile_keyed(a: DataFrame, b: DataFrame, spec: Spec) -> DataFrame:
+    """The five-issue run for any key, single or composite: the key columns, then the issue columns.
+
+    Same fused plan as `reconcile` (one shuffle on the key). Rows failing a
+    rule of `spec` are INVALID_RECORD findings; a key is usable when every
+    part is non-null and every string part is non-blank.
+    """
+    tagged = tag_sources(a, b)
+    grid = key_grid_tagged(tagged, spec, with_rows=True)
+    a_n, b_n = F.col("rows_in_a"), F.col("rows_in_b")
+    null = F.lit(None).cast("string")
+
+    def issue(issue_type: str, side=None, field=None, va=None, vb=None, details=None) -> Column:
+        def s(c):
+            return null if c is None else (F.lit(c) if isinstance(c, str) else c.cast("string"))
+
+        return F.struct(
+            F.lit(issue_type).alias("issue_type"),
+            s(side).alias("source_system"),
+            s(field).alias("field"),
+            s(va).alias("value_in_a"),
+            s(vb).alias("value_in_b"),
+            s(details).alias("details"),
+        )
+
+    def dup(side: str, n: Column) -> Column:
+        return F.when(n > 1, issue(DUPLICATE, side=side, details=F.concat(F.lit("record_count="), n.cast("string"))))
+
+    both_valid = comparable()
+    mismatches = [
+        F.when(
+            both_valid & ~F.col(f"row_a.{f}").eqNullSafe(F.col(f"row_b.{f}")),
+            issue(FIELD_MISMATCH, field=f, va=as_text(F.col(f"row_a.{f}")), vb=as_text(F.col(f"row_b.{f}"))),
+        )
+        for f in spec.compare
+    ]
+    findings = [
+        dup("A", a_n),
+        dup("B", b_n),
+        F.when((a_n == 1) & (b_n == 0), issue(MISSING_IN_B)),
+        F.when((b_n == 1) & (a_n == 0), issue(MISSING_IN_A)),
+        *mismatches,
+    ]
+    keyed = grid.select(*spec.keys, F.inline(F.filter(F.array(*findings), lambda x: x.isNotNull())))
+    invalid = (
+        tagged.select(*spec.keys, SIDE, first_failure(spec).alias("v"))
+        .where(F.col("v").isNotNull())
+        .select(
+            *spec.keys,
+            F.lit(INVALID_RECORD).alias("issue_type"),
+            SIDE,
+            F.col("v.field").alias("field"),
+            null.alias("value_in_a"),
+            null.alias("value_in_b"),
+            F.col("v.reason").alias("details"),
+        )
+    )
+    return keyed.unionByName(invalid)
+
+
 def reconcile_by_detectors(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     """The same bag as `reconcile`, built as a union of the four separate detectors."""
     dup = duplicates(a, b, spec).select(

@@ -239,3 +239,39 @@ def test_composite_keys_for_duplicates_and_missing(spark):
     assert dups == {("DUPLICATE", "A", 1, 1, 2)}
     miss = {tuple(r) for r in detect.missing(a, b, spec).collect()}
     assert miss == {("MISSING_IN_B", 2, 1), ("MISSING_IN_A", 3, 1)}
+
+
+def test_keyed_run_equals_customer_run(tables):
+    from concord.functions.rules import CUSTOMER
+
+    a, b = tables
+    keyed = detect.reconcile_keyed(a, b, CUSTOMER).select(*detect.ISSUE_COLUMNS)
+    assert collections.Counter(tuple(r) for r in keyed.collect()) == collections.Counter(
+        tuple(r) for r in detect.reconcile(a, b).collect()
+    )
+
+
+def test_keyed_run_on_a_composite_key(spark):
+    from concord.functions.rules import Rule, Spec
+
+    spec = Spec(
+        keys=("order_key", "line"),
+        compare=("qty",),
+        rules=(Rule("qty", "negative_qty", lambda: F.coalesce(F.col("qty") < 0, F.lit(False))),),
+    )
+    # Made-up line items: a mismatch, a duplicate, a missing line, a null key part and a negative quantity.
+    a = spark.createDataFrame(
+        [(1, 1, 5.0), (1, 2, 1.0), (1, 2, 1.0), (2, 1, 3.0), (None, 1, 1.0), (3, 1, -1.0)],
+        "order_key BIGINT, line INT, qty DOUBLE",
+    )
+    b = spark.createDataFrame([(1, 1, 6.0), (1, 2, 1.0), (3, 1, -1.0)], "order_key BIGINT, line INT, qty DOUBLE")
+    got = collections.Counter(tuple(r) for r in detect.reconcile_keyed(a, b, spec).collect())
+    assert got == collections.Counter(
+        {
+            (1, 1, "FIELD_MISMATCH", None, "qty", "5.0", "6.0", None): 1,
+            (1, 2, "DUPLICATE", "A", None, None, None, "record_count=2"): 1,
+            (2, 1, "MISSING_IN_B", None, None, None, None, None): 1,
+            (3, 1, "INVALID_RECORD", "A", "qty", None, None, "negative_qty"): 1,
+            (3, 1, "INVALID_RECORD", "B", "qty", None, None, "negative_qty"): 1,
+        }
+    )
