@@ -275,3 +275,15 @@ def test_keyed_run_on_a_composite_key(spark):
             (3, 1, "INVALID_RECORD", "B", "qty", None, None, "negative_qty"): 1,
         }
     )
+
+
+def test_key_jobs_read_only_the_key_with_the_filter_pushed(spark, data_dir):
+    import re
+
+    from concord.sources.tables import both_systems
+
+    a, b = both_systems(spark, f"{data_dir}/sf0.001")
+    for df in (detect.missing(a, b), detect.duplicates(a, b)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan)) == {"struct<customer_id:string>"}
+        assert "IsNotNull(customer_id)" in plan
