@@ -287,3 +287,20 @@ def test_key_jobs_read_only_the_key_with_the_filter_pushed(spark, data_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan)) == {"struct<customer_id:string>"}
         assert "IsNotNull(customer_id)" in plan
+
+
+def test_empty_systems(spark, tables):
+    from concord.operators import profile
+
+    a, _ = tables
+    empty = spark.createDataFrame([], CUSTOMER_SCHEMA)
+    counts = {r.source_system: r.record_count for r in profile.record_counts(a, empty).collect()}
+    assert counts["B"] == 0 and counts["A"] == a.count()
+    card = {r.source_system: r for r in profile.data_quality_scorecard(empty, empty).collect()}
+    assert set(card) == {"A", "B"} and all(v == 0 for r in card.values() for v in tuple(r)[1:])
+    complete = profile.field_completeness(empty, empty).collect()
+    assert len(complete) == 12 and all(r.rows == 0 and r.nulls == 0 and r.blanks == 0 for r in complete)
+    assert detect.reconcile(empty, empty).count() == 0
+    assert detect.tables_identical(empty, empty).first().identical is True
+    only_a = collections.Counter(r.issue_type for r in detect.reconcile(a, empty).collect())
+    assert "MISSING_IN_A" not in only_a and only_a["MISSING_IN_B"] > 0
