@@ -10,6 +10,7 @@ forces a broadcast of data whose size grows with the input.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -26,6 +27,10 @@ DEFAULT_CONF = {
 }
 
 
+# Private folders of local sessions without the setting, by application (a running session refuses to change it).
+_private_dirs: dict[str, str] = {}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "concord", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = SparkSession.builder.master(master).appName(app)
@@ -46,15 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a fresh private folder, so a cluster job never writes
     lineage cuts to a machine-local disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or _private_dirs.get(context.applicationId)
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master or ""):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="concord-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = _private_dirs[context.applicationId] = tempfile.mkdtemp(prefix="concord-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
