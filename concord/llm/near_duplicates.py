@@ -103,26 +103,30 @@ def _ties(batches, near: float, far: float):
     """Tie the members of each bucket to pivots; rows come sorted by bucket.
 
     A member without a pivot at similarity `near` becomes one, and every member
-    is tied to all pivots at similarity `far`. Jaccard distance obeys the
+    counts as near all pivots at similarity `far`. Jaccard distance obeys the
     triangle inequality, so two members as close as `near - far` always share a
-    pivot. Memory holds the pivots of one bucket.
+    pivot. Pivots that a member joins form one cluster from then on, and a member
+    gets one tie to each cluster it is near, so ties stay in proportion to
+    members. Memory holds the pivots of one bucket.
     """
-    bucket, pivots, ids = None, np.zeros((0, 0), np.uint16), np.zeros(0, np.int64)
+    bucket, used = None, 0
     for batch in batches:
         left, right = [], []
         for key, doc, signature in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
             own = np.frombuffer(signature, np.uint16)
             if key != bucket:
                 bucket, used = key, 0
-                pivots, ids = np.zeros((4, len(own)), np.uint16), np.zeros(4, np.int64)
+                pivots, clusters = np.zeros((4, len(own)), np.uint16), np.zeros(4, np.int64)
             alike = (pivots[:used] == own).mean(axis=1)
-            for other in ids[:used][alike >= far]:
-                left.append(doc)
-                right.append(int(other))
+            joined = np.unique(clusters[:used][alike >= far])
+            left += [doc] * len(joined)
+            right += joined.tolist()
+            if len(joined) > 1:
+                clusters[np.isin(clusters, joined)] = joined[0]
             if not (alike >= near).any():
-                if used == len(ids):
-                    pivots, ids = np.concatenate([pivots, np.zeros_like(pivots)]), np.concatenate([ids, np.zeros_like(ids)])
-                pivots[used], ids[used], used = own, doc, used + 1
+                if used == len(clusters):
+                    pivots, clusters = np.concatenate([pivots, np.zeros_like(pivots)]), np.concatenate([clusters, np.zeros_like(clusters)])
+                pivots[used], clusters[used], used = own, joined[0] if len(joined) else doc, used + 1
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
 
 
