@@ -2,15 +2,55 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from concord.llm.decontamination import contaminated_documents
+from concord.llm.exact_duplicates import exact_duplicates
+from concord.llm.language import language_column, train_language_model
 from concord.llm.near_duplicates import near_duplicates
+from concord.llm.packing import packed_sequences
 
 
-def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def word_tokenizer_file() -> str:
+    """A lower-casing tokenizer that drops white space, from the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def fold(parts: int):
+    """A number from 0 to parts - 1 for each document, from its doc_id; folds keep rows for testing out of training."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; held_out marks the rest."""
+    docs = table(spark, base_dir, "documents")
+    held_out = fold(5) == 0
+    model = train_language_model(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language_column(docs, model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 4096 tokens."""
+    return packed_sequences(table(spark, base_dir, "documents"), word_tokenizer_file())
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the near-duplicate group it belongs to."""
-    return near_duplicates(_table(spark, base_dir, "documents"))
+    return near_duplicates(table(spark, base_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the copy of its text that stays."""
+    return exact_duplicates(table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return contaminated_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
