@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 LENGTH = 4096
 END_ID = 2
 GROUP_CHARS = 4_000_000
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 #: Room in a sequence that is left as padding rather than filled with a piece cut from another document.
 SMALL_GAP = 16
 
@@ -52,7 +53,7 @@ class WordTokenizer:
         for a in range(0, len(new), 10_000):
             part = new[a : a + 10_000]
             coded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded, strict=True))
+            self._known.update((w, array("I", c.ids).tobytes()) for w, c in zip(part, coded, strict=True))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4") for words in split]
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from concord.llm.decontamination import contaminated_documents
 from concord.llm.exact_duplicates import exact_duplicates
 from concord.llm.language import language_column, train_language_model
+from concord.llm.licenses import license_scan
 from concord.llm.near_duplicates import near_duplicates
 from concord.llm.packing import packed_sequences
+from concord.llm.token_counts import piece_scores, token_count_column
+from concord.llm.toxicity import THRESHOLD, toxicity_column, train_toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -54,3 +57,25 @@ def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return contaminated_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of tokens of every document under a unigram vocabulary of 32,000 pieces."""
+    docs = table(spark, base_dir, "documents")
+    scores = piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return docs.select("doc_id", token_count_column(docs, scores).alias("n_tokens"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labelled ones; held_out marks the rest."""
+    docs = table(spark, base_dir, "documents")
+    held_out = fold(4) == 2
+    model = train_toxicity(table(spark, base_dir, "labels").where(~held_out), docs.where(~held_out))
+    score = F.col("score")
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_column(docs, model).alias("score"))
+    return scored.withColumn("predicted", (score >= THRESHOLD).cast("int"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The license statements of every document."""
+    return license_scan(table(spark, base_dir, "documents"))

@@ -168,3 +168,15 @@ def row_chunks(offsets: np.ndarray, limit: int):
         stop = min(stop, rows)
         yield row, stop
         row = stop
+
+
+def start_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Hash the first `length` bytes of each word given by its span; 0 for shorter words. ASCII case does not count."""
+    out = np.zeros(len(starts), np.uint64)
+    long = np.flatnonzero(ends - starts >= length)
+    first = starts[long]
+    total = np.full(len(long), length, np.uint64)
+    for k in range(length):
+        total = (total + _BYTE[data[first + k]]) * _GOLD
+    out[long] = mix(total)
+    return out
