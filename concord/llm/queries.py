@@ -11,8 +11,10 @@ from concord.llm.decontamination import contaminated_documents
 from concord.llm.exact_duplicates import exact_duplicates
 from concord.llm.language import language_column, train_language_model
 from concord.llm.licenses import license_scan
+from concord.llm.main_text import main_text
 from concord.llm.near_duplicates import near_duplicates
 from concord.llm.packing import packed_sequences
+from concord.llm.passages import shared_passages
 from concord.llm.token_counts import piece_scores, token_count_column
 from concord.llm.toxicity import THRESHOLD, toxicity_column, train_toxicity
 
@@ -79,3 +81,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The license statements of every document."""
     return license_scan(table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(table(spark, base_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return shared_passages(table(spark, base_dir, "documents"))
