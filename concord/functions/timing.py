@@ -28,6 +28,14 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     )
 
 
+def hour_start(ntz: str | Column) -> Column:
+    """The TIMESTAMP_NTZ value cut down to its hour."""
+    value = F.col(ntz) if isinstance(ntz, str) else ntz
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    past = F.pmod(micros_between(epoch, value), F.lit(3_600_000_000))
+    return value - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (past / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
 def as_instant(ntz: str | Column) -> Column:
     """The TIMESTAMP_NTZ value read as UTC, as a TIMESTAMP (what streaming watermarks need).
 

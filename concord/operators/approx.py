@@ -66,11 +66,7 @@ def _local_heavy(threshold_share: float):
         totals = counts.groupby(level=0).sum()
         limit = totals.reindex(counts.index.get_level_values(0)).to_numpy() * threshold_share
         heavy = counts[counts.to_numpy() > limit].reset_index(name="rows")
-        heavy["is_total"] = False
-        total_rows = totals.reset_index(name="rows")
-        total_rows["customer_id"] = None
-        total_rows["is_total"] = True
-        yield pd.concat([heavy, total_rows[["source_system", "customer_id", "rows", "is_total"]]], ignore_index=True)
+        yield heavy
 
     return summarise
 
@@ -85,16 +81,13 @@ def approx_heavy_keys(
     overcounts. With the defaults every key above 1% is reported, none below
     0.9%, and estimates are within 0.6% of the true count.
     """
-    tagged = tag_sources(a.select(spec.key), b.select(spec.key)).where(key_usable(spec))
-    local = tagged.mapInPandas(
-        _local_heavy(1.0 / counters), "source_system STRING, customer_id STRING, rows BIGINT, is_total BOOLEAN"
-    )
-    merged = local.groupBy(SIDE, "customer_id", "is_total").agg(F.sum("rows").alias("rows"))
-    # Two rows, one per system: bounded and safe to broadcast.
-    totals = merged.where("is_total").select(SIDE, F.col("rows").alias("total"))
+    tagged = tag_sources(a.select(spec.key), b.select(spec.key))
+    local = tagged.where(key_usable(spec)).mapInPandas(_local_heavy(1.0 / counters), "source_system STRING, customer_id STRING, rows BIGINT")
+    merged = local.groupBy(SIDE, "customer_id").agg(F.sum("rows").alias("rows"))
+    # Shares are of all rows, those with unusable keys too. Two rows, one per system: bounded and safe to broadcast.
+    totals = tagged.groupBy(SIDE).agg(F.count("*").alias("total"))
     return (
-        merged.where(~F.col("is_total"))
-        .join(F.broadcast(totals), SIDE)
+        merged.join(F.broadcast(totals), SIDE)
         .where(F.col("rows") > F.col("total") * report_share)
         .select(SIDE, "customer_id", F.col("rows").cast("double").alias("estimated_rows"))
     )

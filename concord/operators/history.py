@@ -210,10 +210,11 @@ def latest_run_comparison(runs: DataFrame, issues: DataFrame) -> DataFrame:
         .where(F.col("run_id") != F.col("latest_run_id"))
         .agg(F.max(order).getField("run_id").alias("previous_run_id"))
     )
-    # One row each: bounded, safe to broadcast.
-    pair = F.broadcast(latest.crossJoin(previous))
+    # One row each, then one for each of the two runs: bounded, safe to broadcast. A single run has nothing to compare with.
+    pair = latest.crossJoin(previous).where("previous_run_id is not null")
+    pair = F.broadcast(pair.withColumn("run_id", F.explode(F.array("latest_run_id", "previous_run_id"))))
     cols = [c for c in issues.columns if c not in ("issue_id", "run_id")]
-    tagged = issues.join(pair, (F.col("run_id") == F.col("latest_run_id")) | (F.col("run_id") == F.col("previous_run_id")))
+    tagged = issues.join(pair, "run_id")
     counts = tagged.groupBy("latest_run_id", "previous_run_id", *cols).agg(
         F.count_if(F.col("run_id") == F.col("latest_run_id")).alias("copies_in_latest"),
         F.count_if(F.col("run_id") == F.col("previous_run_id")).alias("copies_in_previous"),

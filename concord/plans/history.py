@@ -249,7 +249,7 @@ c AS (
          count(*) FILTER (WHERE i.run_id = p.latest_run_id) AS copies_in_latest,
          count(*) FILTER (WHERE i.run_id = p.previous_run_id) AS copies_in_previous
   FROM reconciliation_issues i, p
-  WHERE i.run_id = p.latest_run_id OR i.run_id = p.previous_run_id
+  WHERE p.previous_run_id IS NOT NULL AND i.run_id IN (p.latest_run_id, p.previous_run_id)
   GROUP BY ALL
 )
 SELECT * FROM c WHERE copies_in_latest <> copies_in_previous
