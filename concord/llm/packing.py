@@ -9,6 +9,7 @@ half empty at the end is cut up to fill the gaps of the others.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -25,6 +26,9 @@ WORDS_KEPT = 600_000
 #: Room in a sequence that is left as padding rather than filled with a piece cut from another document.
 SMALL_GAP = 16
 
+#: ASCII letters, perhaps with a full stop or comma behind them.
+PLAIN = re.compile(rb"([a-z]+)([.,]?)")
+
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, `offset` long"
 )
@@ -43,13 +47,21 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._marks = {m: self._tokenizer.encode(m.decode(), add_special_tokens=False).ids for m in (b"", b".", b",")}
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, as encoding it whole without special tokens gives them."""
         split = [(t or "").encode().lower().split() for t in texts]
         if len(self._known) > WORDS_KEPT:
             self._known.clear()
-        new = list({w for words in split for w in words if w not in self._known})
+        new = []
+        for word in {w for words in split for w in words if w not in self._known}:
+            if plain := PLAIN.fullmatch(word):  # nothing to normalise or split: the model alone gives the same ids faster
+                ids = [t.id for t in self._model.tokenize(plain[1].decode())]
+                self._known[word] = array("I", ids + self._marks[plain[2]]).tobytes()
+            else:
+                new.append(word)
         for a in range(0, len(new), 10_000):
             part = new[a : a + 10_000]
             coded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
