@@ -1,48 +1,48 @@
 """Approximate answers for very large tables, each with a stated error bound.
 
-* distinct keys: HLL sketches (relative standard error about 0.2%).
+* distinct keys: HLL sketches (relative standard error about 0.4%).
 * heavy keys: per-partition summaries that keep only locally heavy keys, so
   one scan and a tiny shuffle find every key above a share of the rows.
 * lag quantiles: a logarithmic histogram (1% relative error) aggregated in
   Spark; the histogram has a bounded number of buckets per system.
-* missing keys: a Bloom filter of the other side's keys built from Spark
-  bitmap aggregates, broadcast only when it fits under a size cap; above the
-  cap the exact single-aggregation plan runs instead.
+* missing keys: row counts per 64-bit fingerprint of the key, which never
+  give a false finding.
 * sampled mismatch rates: a key-hash sample taken on both sides before the
   shuffle, so sampled keys pair up and the shuffle shrinks with the sample.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from concord.functions.rules import CUSTOMER, MISSING_IN_A, MISSING_IN_B, Spec, key_usable
 from concord.functions.timing import micros_between
-from concord.operators import detect
 from concord.operators.changes import dedup_changes
 from concord.operators.keys import SIDE, comparable, key_grid, tag_sources
 
 
-def approx_distinct_keys(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, lg_k: int = 18) -> DataFrame:
-    """Estimated distinct usable keys in A, in B and in either, from one aggregation.
+def approx_distinct_keys(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, lg_k: int = 16, groups: int = 256) -> DataFrame:
+    """Estimated distinct usable keys in A, in B and in either, from one scan.
 
-    HLL sketches with 2^lg_k buckets (128 KB each at the default): relative
-    standard error about 0.2%, near-exact for small key counts; the sketches
-    merge map-side, so only three sketches per task are shuffled.
+    HLL sketches with 2^lg_k buckets: relative standard error about 0.4% at
+    the default, near-exact for small key counts. Each map task sends one pair
+    of sketches, and these merge in two levels: first in `groups` tasks, then
+    in one that reads a pair from each group, however many map tasks there are.
     """
     tagged = tag_sources(a.select(spec.key), b.select(spec.key)).where(key_usable(spec))
     k, side = F.col(spec.key), F.col(SIDE)
-    sketches = tagged.agg(
+    merged = tagged.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("part")).agg(
         F.hll_sketch_agg(F.when(side == "A", k), lg_k).alias("a"),
         F.hll_sketch_agg(F.when(side == "B", k), lg_k).alias("b"),
     )
+    # An empty sketch stands in when no row is usable.
+    empty = F.lit(None).cast("string")
+    blank = a.sparkSession.range(1).agg(F.hll_sketch_agg(empty, lg_k).alias("a"), F.hll_sketch_agg(empty, lg_k).alias("b"))
+    sketches = merged.select("a", "b").unionByName(blank).agg(F.hll_union_agg("a").alias("a"), F.hll_union_agg("b").alias("b"))
     est = sketches.select(
         F.hll_sketch_estimate("a").alias("A"),
         F.hll_sketch_estimate("b").alias("B"),
@@ -131,86 +131,21 @@ def approx_lag_quantiles(updates: DataFrame, relative_error: float = 0.01) -> Da
     return picked.select("system", *[_bucket_value(F.col(n), gamma).alias(n) for n in ranks])
 
 
-BITMAP_BITS = 32768
+def approx_missing_keys(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
+    """MISSING_IN_B / MISSING_IN_A from 64-bit fingerprints of the keys, the same way at any size.
 
-
-def _absent_from(bits_broadcast):
-    """A vectorised membership test against one broadcast filter: true when some bit is unset."""
-
-    @F.pandas_udf(BooleanType())
-    def absent(positions: pd.Series) -> pd.Series:
-        bits = bits_broadcast.value
-        if len(positions) == 0:
-            return pd.Series([], dtype=bool)
-        p = np.stack(positions.to_numpy()).astype(np.int64)
-        present = ((bits[p >> 3] >> (p & 7)) & 1).astype(bool)
-        return pd.Series(~present.all(axis=1))
-
-    return absent
-
-
-def _positions(key: Column, m: int, k: int) -> Column:
-    # Double hashing, reduced modulo m first so no step can overflow 64 bits.
-    h1 = F.pmod(F.xxhash64(key), F.lit(m))
-    h2 = F.pmod(F.xxhash64(F.lit("bloom-second-hash"), key), F.lit(m))
-    return F.array(*[F.pmod(h1 + F.lit(i) * h2, F.lit(m)) for i in range(k)])
-
-
-def bloom_bits(keys: DataFrame, key: str, m: int, k: int) -> np.ndarray:
-    """Bloom filter bits of `keys` as a uint8 array of m/8 bytes, built by Spark bitmap aggregation."""
-    pos = keys.select(F.explode(_positions(F.col(key), m, k)).alias("p"))
-    blocks = pos.groupBy((F.col("p") / BITMAP_BITS).cast("bigint").alias("block")).agg(
-        F.bitmap_construct_agg(F.col("p") % BITMAP_BITS).alias("bm")
-    )
-    bits = np.zeros(m // 8, dtype=np.uint8)
-    for row in blocks.toLocalIterator():
-        start = row["block"] * (BITMAP_BITS // 8)
-        chunk = np.frombuffer(row["bm"], dtype=np.uint8)
-        bits[start : start + len(chunk)] |= chunk[: len(bits) - start]
-    return bits
-
-
-def approx_missing_keys(
-    a: DataFrame,
-    b: DataFrame,
-    spec: Spec = CUSTOMER,
-    false_positive_rate: float = 0.001,
-    max_filter_bytes: int = 64 * 1024 * 1024,
-) -> DataFrame:
-    """MISSING_IN_B / MISSING_IN_A via Bloom filters of each side's keys instead of a join.
-
-    A key is reported only when the filter proves it absent, so there are no
-    false findings; a false positive (rate at most about `false_positive_rate`)
-    only hides a finding. Filters are sized from the row counts, an upper bound
-    on distinct keys; when a filter would exceed `max_filter_bytes`, the exact
-    plan runs instead.
+    Rows are counted per fingerprint, so that shuffle carries three numbers per
+    key, however long keys are; only fingerprints seen once fetch their key. A
+    fingerprint seen once proves that its key is held once and nowhere else, so
+    there are no false findings. A finding is hidden only if another key has the
+    same fingerprint: with n keys the chance is n / 2^64, about one in ten
+    million for a trillion keys.
     """
-    spark = a.sparkSession
-    usable = key_usable(spec)
-    keys_a = a.select(spec.key).where(usable)
-    keys_b = b.select(spec.key).where(usable)
-    # Row counts bound the distinct keys from above and come from Parquet footers cheaply.
-    n_max = float(max(a.count(), b.count(), 1))
-    k = max(1, round(-math.log(false_positive_rate) / math.log(2)))
-    m = int(math.ceil(-n_max * math.log(false_positive_rate) / (math.log(2) ** 2)))
-    m = ((m + BITMAP_BITS - 1) // BITMAP_BITS) * BITMAP_BITS
-    if m // 8 > max_filter_bytes:
-        return detect.missing(a, b, spec)
-    out = []
-    for other_keys, single, issue in ((keys_b, a, MISSING_IN_B), (keys_a, b, MISSING_IN_A)):
-        # The filter's size is m / 8 bytes, checked against the cap above.
-        absent = _absent_from(spark.sparkContext.broadcast(bloom_bits(other_keys, spec.key, m, k)))
-        once = (
-            single.select(spec.key)
-            .where(usable)
-            .groupBy(spec.key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") == 1)
-        )
-        out.append(
-            once.where(absent(_positions(F.col(spec.key), m, k))).select(F.lit(issue).alias("issue_type"), spec.key)
-        )
-    return out[0].unionByName(out[1])
+    tagged = tag_sources(a.select(spec.key), b.select(spec.key)).where(key_usable(spec)).withColumn("print", F.xxhash64(spec.key))
+    counts = tagged.groupBy("print").agg(F.count_if(F.col(SIDE) == "A").alias("in_a"), F.count("*").alias("rows"))
+    issue = F.when(F.col("in_a") == 1, MISSING_IN_B).otherwise(MISSING_IN_A)
+    lone = counts.where("rows = 1").select("print", issue.alias("issue_type"))
+    return tagged.join(lone, "print").select("issue_type", spec.key)
 
 
 def key_sample(key: Column, fraction: float, buckets: int = 1_000_000) -> Column:

@@ -7,10 +7,10 @@ rather than every issue row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.functions.ordering import with_previous
+from concord.functions.ordering import number_rows, with_previous
 from concord.functions.rules import ISSUE_TYPES
 from concord.functions.timing import seconds_between
 
@@ -172,23 +172,22 @@ def run_issue_churn(runs: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def issue_resolution_time(runs: DataFrame, issues: DataFrame) -> DataFrame:
-    """Per issue identity resolved by a successful run: when it was first seen and how long it stayed open.
+    """Per issue identity resolved by a successful run: since when it was open and for how long.
 
-    A resolution always follows a sighting, so the first sighting before it is
-    the identity's first sighting in any successful run: one row per identity,
-    joined (nulls equal) to the resolutions; no pairing of runs.
+    An issue that went away and came back counts from its return. Successful
+    runs are numbered in order of start; an identity's unbroken stretch of runs
+    keeps the same difference between run number and its own row number, and
+    the run after the stretch resolved it.
     """
-    presence, _ = _identity_presence(runs, issues)
-    resolved = presence.where((F.col("in_prev") == 1) & (F.col("in_cur") == 0)).select("run_id", *IDENTITY)
-    first = _identities(runs, issues).groupBy(*IDENTITY).agg(F.min("started_at").alias("first_seen_at"))
-    starts = _successful(runs).select("run_id", F.col("started_at").alias("resolved_at"))
-    same = None
-    for c in IDENTITY:
-        cond = resolved[c].eqNullSafe(first[c])
-        same = cond if same is None else same & cond
-    joined = resolved.join(first, same).select("run_id", *[resolved[c] for c in IDENTITY], "first_seen_at")
-    return joined.join(starts, "run_id").select(
-        F.col("run_id").alias("resolved_by_run_id"),
+    ok = number_rows(_successful(runs).select("run_id", "started_at"), ["started_at", "run_id"])
+    seen = issues.select("run_id", *IDENTITY).distinct().join(ok, "run_id")
+    place = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("seq"))
+    stretches = seen.withColumn("stretch", F.col("seq") - place).groupBy(*IDENTITY, "stretch").agg(
+        F.min("started_at").alias("first_seen_at"), (F.max("seq") + 1).alias("seq")
+    )
+    resolving = ok.select("seq", F.col("run_id").alias("resolved_by_run_id"), F.col("started_at").alias("resolved_at"))
+    return stretches.join(resolving, "seq").select(
+        "resolved_by_run_id",
         *IDENTITY,
         "first_seen_at",
         "resolved_at",

@@ -7,6 +7,8 @@ one row per map task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,22 +40,26 @@ def unique_keys(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     return key_counts(a, b, spec).where(F.col("record_count") == 1).select(SIDE, *spec.keys)
 
 
-def key_grid(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, with_rows: bool = False) -> DataFrame:
+def key_grid(
+    a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, with_rows: bool = False, fields: Sequence[str] | None = None
+) -> DataFrame:
     """One row per usable key present in A or B, with rows_in_a and rows_in_b.
 
     With `with_rows`, also carries `row_a` / `row_b`: a struct of the key's row
-    on that side (surrogate id when present, compared fields, and `valid`, the
-    email and status rules). The struct is only meaningful where that side's
+    on that side (surrogate id when present, `fields` or else all compared fields,
+    and `valid`, the email and status rules). The struct is only meaningful where that side's
     count is 1, which is the only place it is read, so `first` is exact there.
     One shuffle on the key; no join, so a key repeated on both sides cannot
     multiply into m x n rows.
     """
-    return key_grid_tagged(tag_sources(a, b), spec, with_rows)
+    return key_grid_tagged(tag_sources(a, b), spec, with_rows, fields)
 
 
-def key_grid_tagged(tagged: DataFrame, spec: Spec = CUSTOMER, with_rows: bool = False) -> DataFrame:
+def key_grid_tagged(
+    tagged: DataFrame, spec: Spec = CUSTOMER, with_rows: bool = False, fields: Sequence[str] | None = None
+) -> DataFrame:
     """`key_grid` over rows already stacked with a source_system tag."""
-    payload = (["id"] if "id" in tagged.columns else []) + list(spec.compare)
+    payload = (["id"] if "id" in tagged.columns else []) + list(spec.compare if fields is None else fields)
     is_a = F.col(SIDE) == "A"
     is_b = F.col(SIDE) == "B"
     aggs = [F.count_if(is_a).alias("rows_in_a"), F.count_if(is_b).alias("rows_in_b")]
@@ -78,7 +84,7 @@ def comparable() -> Column:
 
 def comparable_pairs(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     """(key, a_id, b_id) for keys held exactly once and validly in both systems."""
-    grid = key_grid(a, b, spec, with_rows=True)
+    grid = key_grid(a, b, spec, with_rows=True, fields=())
     return grid.where(comparable()).select(
         *spec.keys, F.col("row_a.id").alias("a_id"), F.col("row_b.id").alias("b_id")
     )

@@ -145,7 +145,7 @@ _MICROS = {"1s": 1_000_000, "1m": 60_000_000, "1h": 3_600_000_000, "1d": 86_400_
 
 def update_lag_profile(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     """Comparable pairs bucketed by how far apart their updated_at values are, and which side is newer."""
-    grid = key_grid(a, b, spec, with_rows=True).where(comparable())
+    grid = key_grid(a, b, spec, with_rows=True, fields=["updated_at"]).where(comparable())
     ta, tb = F.col("row_a.updated_at"), F.col("row_b.updated_at")
     bucket = _lag_bucket(ta, tb)
     newer = F.when(ta > tb, "A").when(tb > ta, "B")

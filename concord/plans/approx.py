@@ -24,7 +24,7 @@ def approx_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_missing_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing keys found through Bloom filters (no false findings)."""
+    """Missing keys found through key fingerprints (no false findings)."""
     return approx.approx_missing_keys(*both_systems(spark, base_dir))
 
 

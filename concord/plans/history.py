@@ -222,15 +222,19 @@ def issue_resolution_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ISSUE_RESOLUTION_TIME_SQL = f"""
 WITH diff AS ({ISSUE_DIFF_BETWEEN_RUNS_SQL}),
-ok AS (SELECT run_id, started_at FROM reconciliation_runs WHERE status = 'SUCCEEDED'),
-firsts AS (SELECT i.issue_type, i.customer_id, i.source_system, i.field, min(ok.started_at) AS first_seen_at
-           FROM reconciliation_issues i JOIN ok USING (run_id) GROUP BY ALL)
-SELECT d.run_id AS resolved_by_run_id, d.issue_type, d.customer_id, d.source_system, d.field, f.first_seen_at,
-       ok.started_at AS resolved_at, ((epoch_us(ok.started_at) - epoch_us(f.first_seen_at)) / 1000000.0)::DOUBLE AS open_seconds
-FROM diff d JOIN ok ON ok.run_id = d.run_id
-JOIN firsts f ON d.issue_type IS NOT DISTINCT FROM f.issue_type AND d.customer_id IS NOT DISTINCT FROM f.customer_id
-  AND d.source_system IS NOT DISTINCT FROM f.source_system AND d.field IS NOT DISTINCT FROM f.field
-WHERE d.change = 'resolved'
+ok AS (SELECT run_id, started_at, row_number() OVER (ORDER BY started_at, run_id) AS seq
+       FROM reconciliation_runs WHERE status = 'SUCCEEDED'),
+appeared AS (SELECT d.*, ok.started_at, ok.seq FROM diff d JOIN ok USING (run_id) WHERE d.change = 'new'),
+resolved AS (
+  SELECT d.run_id AS resolved_by_run_id, d.issue_type, d.customer_id, d.source_system, d.field,
+         coalesce(max(n.started_at), (SELECT min(started_at) FROM ok)) AS first_seen_at, r.started_at AS resolved_at
+  FROM diff d JOIN ok r ON r.run_id = d.run_id
+  LEFT JOIN appeared n ON n.seq < r.seq AND n.issue_type = d.issue_type AND n.customer_id IS NOT DISTINCT FROM d.customer_id
+    AND n.source_system IS NOT DISTINCT FROM d.source_system AND n.field IS NOT DISTINCT FROM d.field
+  WHERE d.change = 'resolved'
+  GROUP BY ALL
+)
+SELECT *, ((epoch_us(resolved_at) - epoch_us(first_seen_at)) / 1000000.0)::DOUBLE AS open_seconds FROM resolved
 """
 
 

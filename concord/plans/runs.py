@@ -29,12 +29,12 @@ def load_from_landing(spark: SparkSession, base_dir: str, snapshot_root: str) ->
     return snapshots.load_customer_snapshots(spark, read_table(spark, base_dir, "customer_landing"), snapshot_root)
 
 
-def run_reconciliation(spark: SparkSession, a: DataFrame, b: DataFrame, history_root: str, run_id: int) -> dict[str, object]:
-    """Reconcile A and B and store the issues under `run_id`, run row last."""
+def run_reconciliation(spark: SparkSession, a: DataFrame, b: DataFrame, history_root: str, run_id: int | None = None) -> dict[str, object]:
+    """Reconcile A and B and store the issues under `run_id`, or under a newly claimed id."""
     return history_store.record_run(spark, history_root, run_id, detect.reconcile(a, b), a, b)
 
 
-def run_from_snapshot(spark: SparkSession, snapshot_root: str, history_root: str, run_id: int) -> dict[str, object]:
+def run_from_snapshot(spark: SparkSession, snapshot_root: str, history_root: str, run_id: int | None = None) -> dict[str, object]:
     a, b = snapshots.read_systems(spark, snapshot_root)
     return run_reconciliation(spark, a, b, history_root, run_id)
 
@@ -57,7 +57,7 @@ def plant_faults(
     numbered = tagged.withColumn("id", F.monotonically_increasing_id())
     snapshot_path = snapshots.write_snapshot(numbered, out_root, version=version)
     manifest_path = f"{out_root}/manifest/v={version}"
-    manifest.coalesce(1).write.mode("errorifexists").json(manifest_path)
+    manifest.write.mode("errorifexists").json(manifest_path)
     return {"snapshot": snapshot_path, "manifest": manifest_path, "rejected": rejected_path}
 
 

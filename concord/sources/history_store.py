@@ -1,10 +1,12 @@
 """The stored issue log and run history.
 
 Layout under a root folder: `runs/v=<version>/run_id=<id>/` and
-`issues/v=<version>/run_id=<id>/`. A run writes its issues first and its run
-row last, each into its own run_id partition with Spark's overwrite, so a run
-restarted under the same id replaces its earlier attempt instead of doubling
-it. Deleting runs writes new versions of both tables (issues first), so no
+`issues/v=<version>/run_id=<id>/`. A run is marked RUNNING, writes its
+issues and then its final run row, each into its own run_id partition with
+Spark's overwrite. A run restarted under the same id replaces its earlier
+attempt instead of doubling it, and a run killed on the way never reads as
+SUCCEEDED. Run ids are claimed by creating a marker file, which only one of
+several jobs can do; issue ids are unique over the whole table. Deleting runs writes new versions of both tables (issues first), so no
 reader ever sees an issue of a deleted run, even after a crash mid-way.
 """
 
@@ -15,6 +17,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.functions.ordering import number_rows
 from concord.operators import history
 from concord.operators.detect import ISSUE_COLUMNS
 from concord.sources import store
@@ -23,6 +26,9 @@ from concord.sources.tables import ISSUES_SCHEMA, RUNS_SCHEMA
 ISSUE_ROW_SCHEMA = ", ".join(c for c in ISSUES_SCHEMA.split(", ") if not c.startswith("run_id"))
 RUN_ROW_SCHEMA = ", ".join(c for c in RUNS_SCHEMA.split(", ") if not c.startswith("run_id"))
 
+# An issue id is its run id followed by this many bits for the issue's place in the run: a trillion issues a run.
+ISSUE_BITS = 40
+
 
 def _current(spark: SparkSession, root: str, row_schema: str) -> str:
     path = store.latest_path(spark, root)
@@ -47,32 +53,51 @@ def _now() -> datetime.datetime:
     return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
 
 
+def claim_run_id(spark: SparkSession, root: str) -> int:
+    """A run id above all ids of stored runs and issues that no other job gets.
+
+    The claim is a file that is created only if absent, which HDFS and local
+    file systems do atomically.
+    """
+    used = read_runs(spark, root).select("run_id").unionByName(read_issues(spark, root).select("run_id"))
+    run_id = (used.agg(F.max("run_id")).first()[0] or 0) + 1
+    while not store.claim(spark, f"{root}/run_ids/{run_id}"):
+        run_id += 1
+    return run_id
+
+
 def record_run(
     spark: SparkSession,
     root: str,
-    run_id: int,
+    run_id: int | None,
     findings: DataFrame,
     a: DataFrame,
     b: DataFrame,
 ) -> dict[str, object]:
-    """Store `findings` under `run_id`, then the run row (start, finish, status, counts).
+    """Store `findings` under `run_id` (None: a newly claimed id), then the run row (start, finish, status, counts).
 
     On failure the run row is still written, with status FAILED, and the error is raised.
     """
     started = _now()
+    run_id = claim_run_id(spark, root) if run_id is None else run_id
     issues_path = f"{_current(spark, f'{root}/issues', ISSUE_ROW_SCHEMA)}/run_id={run_id}"
     runs_path = f"{_current(spark, f'{root}/runs', RUN_ROW_SCHEMA)}/run_id={run_id}"
+
+    def write_run(*values: object) -> None:
+        spark.createDataFrame([(started, *values)], RUN_ROW_SCHEMA).coalesce(1).write.mode("overwrite").parquet(runs_path)
+
+    write_run(None, "RUNNING", None, None, 0)
     status, a_rows, b_rows, n_issues, error = "FAILED", None, None, 0, None
     try:
-        numbered = findings.select(F.monotonically_increasing_id().alias("issue_id"), *ISSUE_COLUMNS)
-        numbered.write.mode("overwrite").parquet(issues_path)
+        numbered = number_rows(findings.select(*ISSUE_COLUMNS), ISSUE_COLUMNS)
+        issue_id = F.lit(run_id << ISSUE_BITS).cast("bigint") + F.col("seq")
+        numbered.select(issue_id.alias("issue_id"), *ISSUE_COLUMNS).write.mode("overwrite").parquet(issues_path)
         n_issues = spark.read.schema(ISSUE_ROW_SCHEMA).parquet(issues_path).count()
         a_rows, b_rows = a.count(), b.count()
         status = "SUCCEEDED"
     except Exception as exc:
         error = exc
-    row = [(started, _now(), status, a_rows, b_rows, n_issues)]
-    spark.createDataFrame(row, RUN_ROW_SCHEMA).coalesce(1).write.mode("overwrite").parquet(runs_path)
+    write_run(_now(), status, a_rows, b_rows, n_issues)
     if error is not None:
         raise error
     return {"run_id": run_id, "status": status, "issues": n_issues, "system_a_rows": a_rows, "system_b_rows": b_rows}

@@ -77,11 +77,15 @@ def test_missing_keys_no_false_findings_and_recall(spark, base):
     assert len(got) >= 0.99 * len(exact)
 
 
-def test_missing_keys_falls_back_to_exact_when_filter_too_big(spark, base):
-    a, b = both_systems(spark, base)
-    exact = {tuple(r) for r in detect.missing(a, b).collect()}
-    got = {tuple(r) for r in approx.approx_missing_keys(a, b, max_filter_bytes=16).collect()}
-    assert got == exact
+def test_missing_keys_of_rows_without_usable_keys(spark):
+    # Made-up keys: blank and null ones name nobody; K1 repeats in A and K2 is on both sides.
+    a = spark.createDataFrame([("K1",), ("K1",), ("K2",), ("K3",), (" ",), (None,)], "customer_id STRING")
+    b = spark.createDataFrame([("K2",), ("K4",), ("",)], "customer_id STRING")
+    got = {tuple(r) for r in approx.approx_missing_keys(a, b).collect()}
+    assert got == {("MISSING_IN_B", "K3"), ("MISSING_IN_A", "K4")}
+    empty = a.where("false")
+    assert approx.approx_missing_keys(empty, empty).isEmpty()
+    assert [r.distinct_keys_estimate for r in approx.approx_distinct_keys(empty, empty).collect()] == [0, 0, 0]
 
 
 def test_full_sample_equals_exact_mismatch_counts(spark, base):

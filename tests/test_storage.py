@@ -46,12 +46,16 @@ def test_run_retry_does_not_double_and_failure_is_recorded(spark, base, tmp_path
     issues = history_store.read_issues(spark, root)
     assert issues.where("run_id = 7").count() == expected
     assert issues.select("run_id", "issue_id").distinct().count() == expected
+    claimed = runs.run_reconciliation(spark, a, b, root)["run_id"]
+    assert claimed == 8
+    everything = history_store.read_issues(spark, root)
+    assert everything.count() == everything.select("issue_id").distinct().count() == 2 * expected
     run = history_store.read_runs(spark, root).where("run_id = 7").collect()
     assert len(run) == 1 and run[0].status == "SUCCEEDED" and run[0].issue_count == expected
     assert (run[0].system_a_record_count, run[0].system_b_record_count) == (a.count(), b.count())
     with pytest.raises(Exception):
-        history_store.record_run(spark, root, 8, _poisoned(detect.reconcile(a, b), "details"), a, b)
-    failed = history_store.read_runs(spark, root).where("run_id = 8").collect()
+        history_store.record_run(spark, root, 7, _poisoned(detect.reconcile(a, b), "details"), a, b)
+    failed = history_store.read_runs(spark, root).where("run_id = 7").collect()
     assert len(failed) == 1 and failed[0].status == "FAILED" and failed[0].finished_at is not None
 
 
