@@ -13,6 +13,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [
     None, "", "  \n", "It's the dog's; don't!", "CAFÉ café é Å", "<|endoftext|> a<|startoftext|>b", "x" * 3000,
     "a b c", "İstanbul. Σας", "1234,5.6 \U0001f600‍!", "中文 text", "tab\tnew\x0bline\x0c\x1c\x85end", "w " * 30000,
+    "don't'. a<|endoftext|>, b|> 'll' we'll' é, é,! a'‘, b…, c_ _d_ --e-- ½, straße× ÿ÷ über- naïve?! ½a",
 ]
 
 
