@@ -95,18 +95,11 @@ ok AS (SELECT * FROM ({DEDUP_SQL}) c WHERE op IN ('UPSERT', 'DELETE') AND system
 w AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY system, customer_id
                                                    ORDER BY event_time DESC, change_id DESC) = 1),
 snap AS (SELECT 'A' AS source_system, * FROM system_a_customers UNION ALL SELECT 'B', * FROM system_b_customers),
-firsts AS (SELECT source_system, customer_id, min(id) AS id FROM snap GROUP BY ALL),
-maxid AS (SELECT source_system, max(id) AS m FROM snap GROUP BY ALL),
-mc AS (SELECT min(change_id) AS c FROM w),
 merged AS (
   SELECT s.* FROM snap s
   WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.system = s.source_system AND w.customer_id = s.customer_id)
   UNION ALL
-  SELECT w.system, coalesce(f.id, coalesce(x.m, 0) + 1 + w.change_id - mc.c), w.customer_id, w.name, w.email,
-         w.city, w.status, w.updated_at
-  FROM w LEFT JOIN firsts f ON f.source_system = w.system AND f.customer_id = w.customer_id
-         LEFT JOIN maxid x ON x.source_system = w.system CROSS JOIN mc
-  WHERE w.op = 'UPSERT'
+  SELECT system, -1 - change_id, customer_id, name, email, city, status, updated_at FROM w WHERE op = 'UPSERT'
 )"""
 
 
