@@ -154,8 +154,9 @@ def unimportant_branches(pages: DataFrame, least_pages: int = LEAST_PAGES, low:
 
     With m pages, a branch's layouts have the entropy -sum(p log_m p), and its
     texts an average of 1 - log_m(pages with the same text). The first counts
-    more the more children the branch has. Branches on fewer than `least_pages`
-    different pages are left alone.
+    more the more children the branch has. A branch with an important one below
+    it is important too. Branches on fewer than `least_pages` different pages
+    are left alone.
     """
     found = pages.mapInArrow(_variants, "host string, page string, branch string, layout string, text string, children int")
     found = found.select("host", "branch", "children", *(F.xxhash64(c).alias(c) for c in ("page", "layout", "text"))).distinct()
@@ -170,7 +171,11 @@ def unimportant_branches(pages: DataFrame, least_pages: int = LEAST_PAGES, low:
     varies = lambda column: 1 - F.col(f"same_{column}") / (F.col("n") * F.log("n"))
     weight = F.pow(F.lit(DECAY), F.col("children"))
     importance = (1 - weight) * varies("layout") + weight * varies("text")
-    return both.where(importance < low).groupBy("host").agg(F.collect_set("branch").alias("branches"))
+    judged = both.select(*branch, (importance < low).alias("low"))
+    parts = F.split("branch", "/")
+    above = F.transform(F.sequence(F.lit(2), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    holders = judged.where("not low").where(F.size(parts) > 2).select("host", F.explode(above).alias("branch")).distinct()
+    return judged.where("low").join(holders, branch, "left_anti").groupBy("host").agg(F.collect_set("branch").alias("branches"))
 
 
 @F.arrow_udf(StringType())
@@ -179,7 +184,7 @@ def _main_text(html: pa.Array, removed: pa.Array) -> pa.Array:
     for source, branches in zip(html.to_pylist(), removed.to_pylist(), strict=True):
         gone = set(branches or ())
         blocks = Page(source or "").article()
-        out.append("\n".join(text for path, text in blocks if not gone or gone.isdisjoint(_branches(path))))
+        out.append("\n".join(text for path, text in blocks if path not in gone))
     return pa.array(out, pa.string())
 
 

@@ -33,6 +33,17 @@ def test_site_wide_branches_go(spark):
     assert got[-1] == "Call us now\nLone\nShared line"  # a single page shows no pattern
 
 
+def test_fixed_layouts_keep_their_texts(spark):
+    """Made-up sites whose pages all have the same 30 elements: only the texts that repeat go."""
+    body = lambda i: "".join(f"<p>Line {k} of story {i}</p>" for k in range(29)) + "<div>Call us now</div>"
+    table = lambda i: "<table>" + "".join(f"<tr><td>Cell {k} of page {i}</td></tr>" for k in range(30)) + "</table>"
+    rows = [(f"http://a.example/{i}", f"<html><body>{body(i)}</body></html>") for i in range(12)]
+    rows += [(f"http://b.example/{i}", f"<html><body>{table(i)}</body></html>") for i in range(12)]
+    got = extract(spark, rows)
+    assert got[:12] == ["\n".join(f"Line {k} of story {i}" for k in range(29)) for i in range(12)]
+    assert got[12:] == ["\n".join(f"Cell {k} of page {i}" for k in range(30)) for i in range(12)]
+
+
 def test_pages_table(spark, data_dir):
     """The pages hold one article element each: its text without tags is the result."""
     rows = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
