@@ -3,8 +3,9 @@
 Pages of one host share a layout. Merging their element trees shows for each
 branch (a path of elements) how its inner layout and its text vary over the
 site's pages, as entropies between 0 and 1. A branch that looks and reads the
-same everywhere is of low importance and is removed from each page, along with
-elements that declare themselves to be something else than the article.
+same everywhere, with all that lies below it, is of low importance and is removed
+from each page, along with elements that declare themselves to be something else
+than the article. Such a name never removes the article itself or what holds it.
 
 Spark counts the variants of each branch, so no task sees a whole site.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +45,10 @@ APART_NAMES = frozenset(
     pager pagination popup promo promotion recommended related replies reply rss search share sharing sidebar signup skip social sponsor sponsored
     subscribe subscription tags toolbar topbar widget""".split()
 )
+#: Names of parts whose article elements are answers to the article.
+ANSWERS = frozenset("comment comments disqus replies reply".split())
+#: An article element in a part with such a name is a mere teaser if so many times its text stands outside.
+TEASER = 10
 #: A start tag ends an open element of these kinds.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -52,13 +58,25 @@ SCOPES = frozenset("ul ol dl table select".split())
 KEPT_IN_P = INLINE | VOID - {"hr"}
 
 
+class Mark(NamedTuple):
+    """An element that is an article or has a telling name."""
+
+    above: int  # the mark around it, or -1
+    parent: int  # the element around it
+    kind: str  # article, main or nothing
+    named: bool
+    answer: bool  # it stands in a part for answers
+
+
 class Page(HTMLParser):
     """Blocks of text in page order, each with its branches from the root down."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, apart, in an article
-        self.blocks: list[tuple[str, str, bool]] = []  # path, text, in an article
+        self.open: list[tuple[str, str, bool, bool, int, int]] = []  # tag, path, apart, in an article, mark, number
+        self.blocks: list[tuple[str, str, bool, int]] = []  # path, text, in an article, mark
+        self.marks: list[Mark] = []
+        self.elements = 0
         self.layouts: dict[str, list[str]] = {}
         self.parts: list[str] = []
         self.feed(html)
@@ -69,11 +87,11 @@ class Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text and not (self.open and self.open[-1][2]):
-            path = next((path for tag, path, _, _ in reversed(self.open) if tag not in INLINE), "")
-            self.blocks.append((path, text, bool(self.open) and self.open[-1][3]))
+            path = next((path for tag, path, *_ in reversed(self.open) if tag not in INLINE), "")
+            self.blocks.append((path, text, *(self.open[-1][3:5] if self.open else (False, -1))))
 
     def leave(self, depth: int) -> None:
-        if any(tag not in INLINE for tag, _, _, _ in self.open[depth:]):
+        if any(tag not in INLINE for tag, *_ in self.open[depth:]):
             self.flush()
         del self.open[depth:]
 
@@ -92,19 +110,26 @@ class Page(HTMLParser):
                 elif self.open[depth][0] in SCOPES:
                     break
             self.flush()
-        _, above, apart, inside = self.open[-1] if self.open else ("", "", False, False)
+        _, above, apart, inside, mark, parent = self.open[-1] if self.open else ("", "", False, False, -1, 0)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         words = set(re.split(r"[^a-z]+", names))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        page_header = (tag == "header" or "header" in words) and not inside
-        apart = apart or hidden or page_header or tag in APART or (tag not in ("html", "body") and not words.isdisjoint(APART_NAMES))
-        inside = inside or tag in ("article", "main") or "main" in words and "role" in dict(attrs)
+        apart = apart or hidden or tag == "header" and not inside or tag in APART
+        named = tag not in ("html", "body") and (not words.isdisjoint(APART_NAMES) or "header" in words and not inside)
+        kind = "main" if tag == "main" or "main" in words and "role" in dict(attrs) else tag if tag == "article" else ""
+        inside = inside or bool(kind)
+        self.elements += 1
+        if kind or named:
+            around = self.marks[mark] if mark >= 0 else None
+            answer = around is not None and around.answer or not kind and not words.isdisjoint(ANSWERS)
+            self.marks.append(Mark(mark, parent, kind, named, answer))
+            mark = len(self.marks) - 1
         path = above
         if tag not in INLINE and len(self.open) < DEPTH:
             label = tag + re.sub(r"\d+", "", f".{names}" if names else "")
             path = f"{above}/{label}"
             self.layouts.setdefault(above, []).append(label)
-        self.open.append((tag, path, apart, inside))
+        self.open.append((tag, path, apart, inside, mark, self.elements))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -118,9 +143,36 @@ class Page(HTMLParser):
         self.parts.append(data)
 
     def article(self) -> list[tuple[str, str]]:
-        """Path and text of the blocks inside article elements, or of all blocks if these hold none."""
-        declared = [(path, text) for path, text, inside in self.blocks if inside]
-        return declared or [(path, text) for path, text, _ in self.blocks]
+        """Path and text of the blocks inside article elements, or of all blocks if these hold none; parts with telling names are left out."""
+        spared = self.spared()
+        gone: list[bool] = []
+        for k, mark in enumerate(self.marks):
+            gone.append(mark.above >= 0 and gone[mark.above] or mark.named and k not in spared)
+        left = [block for block in self.blocks if block[3] < 0 or not gone[block[3]]]
+        declared = [(path, text) for path, text, inside, _ in left if inside]
+        return declared or [(path, text) for path, text, _, _ in left]
+
+    def spared(self) -> set[int]:
+        """Marks that are or hold a main element or the article: the longest article element, and those beside it."""
+        if not any(mark.named for mark in self.marks):
+            return set()
+        sizes = {k: 0 for k, mark in enumerate(self.marks) if mark.kind == "article" and not mark.answer}
+        outside = 0
+        for _, text, inside, k in self.blocks:
+            if k < 0:
+                outside += len(text)
+            while k >= 0:
+                if k in sizes:
+                    sizes[k] += len(text)
+                k = -1 if self.marks[k].named else self.marks[k].above
+        found = {k for k, mark in enumerate(self.marks) if mark.kind == "main"}
+        longest = max(sizes, key=lambda k: sizes[k], default=-1)
+        if longest >= 0 and outside <= TEASER * sizes[longest]:
+            found |= {k for k in sizes if self.marks[k].parent == self.marks[longest].parent}
+        for k in range(len(self.marks) - 1, -1, -1):
+            if k in found and self.marks[k].above >= 0:
+                found.add(self.marks[k].above)
+        return found
 
 
 def _branches(path: str) -> Iterator[str]:
@@ -136,11 +188,11 @@ def _variants(batches):
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             page = Page(html)
             texts: dict[str, list[str]] = {}
-            for path, text in page.article():
+            for path, text, *_ in page.blocks:
                 for branch in _branches(path):
                     texts.setdefault(branch, []).append(text)
             # Copies of an article count as one page: it is known by its longest block.
-            name = max((t for own in texts.values() for t in own), key=len, default="")
+            name = max((text for _, text in page.article()), key=len, default="")
             for branch, own in texts.items():
                 layout = page.layouts.get(branch, [])
                 rows.append((host, name, branch, " ".join(layout), "\n".join(own), len(layout)))

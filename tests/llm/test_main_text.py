@@ -44,6 +44,16 @@ def test_fixed_layouts_keep_their_texts(spark):
     assert got[12:] == ["\n".join(f"Cell {k} of page {i}" for k in range(30)) for i in range(12)]
 
 
+def test_names_never_remove_the_article():
+    text = lambda source: [t for _, t in Page(source).article()]
+    comments = "<div id='comments'><article class='comment'>Nice, and much longer than the story</article></div>"
+    assert text("<div id='content-sidebar-wrap'><article>Story</article><div class='sidebar'>no</div></div>") == ["Story"]
+    assert text(f"<main class='has-sidebar'><p>Story</p><div class='ad'>Buy</div>{comments}</main>") == ["Story"]
+    assert text(f"<main><article class='post category-social'>Story<p class='share'>Share</p></article>{comments}</main>") == ["Story"]
+    assert text("<div><article class='post'>One</article><article class='post tag-banner'>Another</article></div>") == ["One", "Another"]
+    assert text(f"<div>{'A long story. ' * 20}</div><div class='widget'><article>Teaser</article></div>") == [("A long story. " * 20).strip()]
+
+
 def test_pages_table(spark, data_dir):
     """The pages hold one article element each: its text without tags is the result."""
     rows = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
