@@ -8,6 +8,8 @@ next one, so a weaker rule cannot report what lies inside a stronger match.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Phrases that are reported wherever their words follow each other.
 BASE_PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
-#: Every keyword of a rule comes with one of these.
-MENTION = r"(?i)licen[cs]|spdx|copy(?:right|left)|commons|cc0|\bcc\W+by|gpl|cddl|public\W+domain|reserved|reproduced|permission is hereby|redistribution|unlicense|wtfpl|mit-|bsd|joinup|opensource\.org|no\W+attribution"
+#: Every base phrase and every name of a license has one of these; words are parted as in `phrase`.
+MENTIONS = ["licen[cs]", "spdx", "copy(?:right|left)", "commons", "cc0", f"cc{GAP}by", "gpl", "cddl", f"public{GAP}domain", "reserved", "reproduced", "hereby", "redistribution", "wtfpl", "bsd", f"no{GAP}attribution"]
 #: Stands for text that a rule has claimed; no pattern matches across it.
 CLAIMED = " 0claimed0 "
 
@@ -37,6 +39,13 @@ def rules() -> list[tuple[str, str, str, float]]:
     return tags + addresses + names
 
 
+def mention() -> str:
+    """The pattern that any text with a base phrase or a match of a rule has: MENTIONS, and the addresses that hold none of them."""
+    plain = "|".join(m for m in MENTIONS if GAP not in m)
+    addresses = {keyword for _, keyword, _, score in rules() if score == 0.95 and not re.search(plain, keyword)}
+    return "(?i)" + "|".join(MENTIONS + sorted(map(re.escape, addresses)))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD}+")).cast("long")
 
@@ -55,7 +64,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     any_base = "|".join(f"(?:{phrase(words)})" for words in BASE_PHRASES.values())
-    docs = docs.select("doc_id", "text", _words(text).alias("n_words"), text.rlike(MENTION).alias("mention"))
+    docs = docs.select("doc_id", "text", _words(text).alias("n_words"), text.rlike(mention()).alias("mention"))
     has = F.col("mention") & text.rlike(any_base)
     base = F.filter(F.array(*(F.when(text.rlike(phrase(words)), F.lit(label)) for label, words in BASE_PHRASES.items())), lambda x: x.isNotNull())
 

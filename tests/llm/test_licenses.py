@@ -18,6 +18,7 @@ def base(text):
 TEXTS = [
     None, "", "   ", "CC-BY", "cc by cc by", "accc by", "cc byé", "cc\nby éa cc_by.", "General  Public\tLICENSE v3, all rights-reserved",
     "All Rights Reserved. " * 3000, "all rights", "© cc by", "x " * 50000 + "cc by", "K cc bY \U0001f600cc by", "ccby", "cc 'by'",
+    "_CC BY_", "photo_cc_by_4.0.jpg", "cc_by", "all_rights_reserved",
 ]
 
 
