@@ -51,7 +51,7 @@ LICENSES = [
     ("sspl-1.0", "server side", r"server side public license", r"mongodb\.com/licensing/server-side"),
     ("elastic-2.0", "elastic", r"elastic license", r"elastic\.co/licensing/elastic-license"),
     ("zlib", "zlib", r"zlib(?: libpng)? license", r"zlib\.net/zlib_license"),
-    ("libpng-2.0", "libpng", r"png reference library license", r"libpng\.org/pub/png/src/libpng-license"),
+    ("libpng-2.0", "png reference", r"png reference library license", r"libpng\.org/pub/png/src/libpng-license"),
     ("unlicense", "unlicense", r"the unlicense", r"unlicense\.org"),
     ("wtfpl", "what the", r"do what the fuck you want to public license", r"wtfpl\.net"),
     ("psf-2.0", "python software", r"python software foundation license", r"docs\.python\.org/[0-9.]*/?license"),

@@ -89,7 +89,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
         F.when(has, _words(F.split("text", any_base, 2)[0])).alias("first_word"),
         F.when(has, _words(F.regexp_extract("text", f"(?s)^(.*)(?:{any_base})", 1))).alias("last_word"),
         F.when(has, base).otherwise(F.array().cast("array<string>")).alias("base"),
-        F.when(F.col("mention"), F.lower("text")).alias("lower"),
+        # Keywords of several words are found however these are parted, addresses as they are written.
+        F.when(F.col("mention"), F.lower(F.concat("text", F.lit(" "), F.regexp_replace("text", GAP, " ")))).alias("lower"),
         F.when(F.col("mention"), F.col("text")).alias("text"),
     ).withColumn(
         "rules",

@@ -1,5 +1,6 @@
 import re
 
+from concord.llm.license_rules import LICENSES
 from concord.llm.licenses import license_scan, rules
 
 SCHEMA = "doc_id long, text string, labels string, rules string"
@@ -47,6 +48,22 @@ def test_stronger_rules_hide_what_lies_inside(spark):
     assert got == cases
 
 
+def example(pattern):
+    """A text that a rule's pattern matches: first alternatives, optional parts included."""
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", pattern)
+    return re.sub(r"\\(.)", r"\1", re.sub(r"(.)\?", r"\1", re.sub(r"\[(.)[^]]*\][*+]?", r"\1", pattern)))
+
+
+def test_every_rule_finds_its_example(spark):
+    """A name or an address alone is enough, also when a name is wrapped or written with underscores."""
+    cases = [(label, example(name).replace(" ", gap)) for label, _, name, _ in LICENSES for gap in (" ", "\n", "_", " \n * ")]
+    cases += [(label, f"see {example(address)}") for label, _, _, address in LICENSES if address]
+    frame = spark.createDataFrame([(i, text, "", "") for i, (_, text) in enumerate(cases)], SCHEMA)
+    got = {r.doc_id: r.labels.split(",") for r in license_scan(frame).collect()}
+    assert [case for i, case in enumerate(cases) if case[0] not in got[i]] == []
+
+
 def test_rules_are_many_and_valid():
     assert len(rules()) > 200
     assert all(keyword == keyword.lower() and keyword for _, keyword, _, _ in rules())
