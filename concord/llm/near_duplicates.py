@@ -208,7 +208,7 @@ def near_duplicates(
     and kept, since nothing can name them; rows that repeat a doc_id are all returned.
 
     With the standard 5 rows in 20 bands, a pair at 85 % meets in a bucket with
-    probability 0.99999.
+    probability 0.99999, and one at 80 % with 0.9996.
     """
     described = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
@@ -225,7 +225,7 @@ def near_duplicates(
     met = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
     members = stored(keys.join(met, "bucket"), "members")
     width = rows * bands
-    noise = 4.5 * (0.85 * 0.15 / width) ** 0.5
+    noise = 4.5 * (percent / 100 * (1 - percent / 100) / width) ** 0.5
     near = 0.75
     ties = (
         members.join(chosen.select("doc_id", "signature"), "doc_id")

@@ -19,6 +19,8 @@ from concord.llm.queries import table, word_tokenizer_file
 
 #: A document stays if its most likely language has at least this probability.
 LANGUAGE_SCORE = 0.5
+#: Documents are similar if their word shingles overlap by this many percent.
+SIMILAR = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(near_duplicates(docs, SIMILAR).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

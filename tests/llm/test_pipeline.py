@@ -31,6 +31,19 @@ def test_decisions_take_effect(spark, scratch):
     assert {r.doc_id for r in out.collect()} == left[3]
 
 
+def test_similar_from_80_percent(spark):
+    """Made-up pairs of texts that share 82 % and 78 % of their shingles: one of the first two stays, both of the others."""
+    docs = []
+    for pair in range(20):
+        for shared, first in ((82, 0), (78, 100)):
+            words = [f"p{pair}n{first}w{k}" for k in range(104)]
+            cut = 100 - shared  # 100 shingles in the longer text, `shared` of them in the shorter one
+            docs += [(first + 2 * pair, " ".join(words)), (first + 2 * pair + 1, " ".join(words[:-cut]))]
+    frame = spark.createDataFrame([(i, t, "en", "s", 1, "x") for i, t in docs], "doc_id long, text string, lang string, source string, n_chars long, row string")
+    left = {r.doc_id for r in corpus_pipeline.one_of_similar_texts(spark, frame, "").collect()}
+    assert left == {2 * pair for pair in range(20)} | set(range(100, 140))
+
+
 def test_whole_run(spark, data_dir):
     got = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
