@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.clusters import centroid_clusters
 from concord.llm.decontamination import contaminated_documents
 from concord.llm.exact_duplicates import exact_duplicates
 from concord.llm.language import language_column, train_language_model
+from concord.llm.lexical_search import ranked_documents
 from concord.llm.licenses import license_scan
 from concord.llm.main_text import main_text
 from concord.llm.near_duplicates import near_duplicates
@@ -91,3 +93,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return shared_passages(table(spark, base_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding vector with 64 usable components."""
+    return centroid_clusters(table(spark, base_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranked_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
