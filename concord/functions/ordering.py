@@ -18,16 +18,16 @@ from concord.session import shared_dir
 _LOCAL_BITS = 33
 
 
-def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "seq") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str | Column] = (), name: str = "seq") -> DataFrame:
     """Add `name`, the 0-based position of each row in the given total order.
 
     The order must be total (end with a unique column) for positions to be
-    deterministic. The ranged, sorted rows are checkpointed to the shared
-    folder so both uses below read identical partitions, even after an
-    executor is lost.
+    deterministic. Without an order rows are numbered where they lie: nothing is
+    sorted or moved. The rows are checkpointed to the shared folder so both uses
+    below read identical partitions, even after an executor is lost.
     """
     shared_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
     tagged = ranged.withColumn("_row_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_row_tag"), _LOCAL_BITS)
     local = F.col("_row_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

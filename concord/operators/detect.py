@@ -90,17 +90,18 @@ def missing(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, ordered: bool = F
     return out.orderBy(*spec.keys) if ordered else out
 
 
-def _mismatch_structs(spec: Spec) -> list[Column]:
+def _mismatch_structs(spec: Spec, row_a: Column | None = None, row_b: Column | None = None) -> list[Column]:
     key = F.col(spec.key)
+    row_a, row_b = F.col("row_a") if row_a is None else row_a, F.col("row_b") if row_b is None else row_b
     return [
         F.when(
-            ~F.col(f"row_a.{f}").eqNullSafe(F.col(f"row_b.{f}")),
+            ~row_a[f].eqNullSafe(row_b[f]),
             _issue(
                 FIELD_MISMATCH,
                 key,
                 field=F.lit(f),
-                value_in_a=as_text(F.col(f"row_a.{f}")),
-                value_in_b=as_text(F.col(f"row_b.{f}")),
+                value_in_a=as_text(row_a[f]),
+                value_in_b=as_text(row_b[f]),
             ),
         )
         for f in spec.compare
@@ -159,11 +160,9 @@ def _invalid_issues(tagged: DataFrame, spec: Spec) -> DataFrame:
     )
 
 
-def key_findings(tagged: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
-    """DUPLICATE, MISSING_IN_A/B and FIELD_MISMATCH findings in issue-log shape, one shuffle."""
-    grid = key_grid_tagged(tagged, spec, with_rows=True)
+def key_issues(spec: Spec, a_n: Column, b_n: Column, row_a: Column, row_b: Column) -> Column:
+    """The findings of one key as an array of issue-log rows, from its row counts and (where a count is 1) its rows."""
     key = F.col(spec.key)
-    a_n, b_n = F.col("rows_in_a"), F.col("rows_in_b")
 
     def dup(side: str, n: Column) -> Column:
         details = F.concat(F.lit("record_count="), n.cast("string"))
@@ -175,9 +174,20 @@ def key_findings(tagged: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
         F.when((a_n == 1) & (b_n == 0), _issue(MISSING_IN_B, key)),
         F.when((b_n == 1) & (a_n == 0), _issue(MISSING_IN_A, key)),
     ]
-    mismatches = [F.when(comparable(), m) for m in _mismatch_structs(spec)]
-    arr = F.filter(F.array(*findings, *mismatches), lambda x: x.isNotNull())
-    return grid.select(F.inline(arr))
+    both_valid = (a_n == 1) & (b_n == 1) & row_a["valid"] & row_b["valid"]
+    mismatches = [F.when(both_valid, m) for m in _mismatch_structs(spec, row_a, row_b)]
+    return F.filter(F.array(*findings, *mismatches), lambda x: x.isNotNull())
+
+
+def invalid_issue(key: Column, side: str | Column, field: Column, reason: Column) -> Column:
+    """An INVALID_RECORD finding as an issue-log row."""
+    return _issue(INVALID_RECORD, key, side=side, field=field, details=reason)
+
+
+def key_findings(tagged: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
+    """DUPLICATE, MISSING_IN_A/B and FIELD_MISMATCH findings in issue-log shape, one shuffle."""
+    grid = key_grid_tagged(tagged, spec, with_rows=True)
+    return grid.select(F.inline(key_issues(spec, *[F.col(c) for c in ("rows_in_a", "rows_in_b", "row_a", "row_b")])))
 
 
 def reconcile(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, ordered: bool = False) -> DataFrame:

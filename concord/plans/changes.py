@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concord.operators import changes
+from concord.operators import changes, timeline
 from concord.plans.customers import FIRST_FAILURE_SQL, RECONCILE_CUSTOMERS_SQL
 from concord.sources.tables import both_systems, read_table
 
@@ -116,3 +116,28 @@ sb AS (SELECT * EXCLUDE (source_system) FROM merged WHERE source_system = 'B')
 SELECT * FROM ({RECONCILE_CUSTOMERS_SQL.replace('system_a_customers', 'sa').replace('system_b_customers', 'sb')}) r
 WHERE customer_id IN (SELECT customer_id FROM ok)
 """
+
+
+def finding_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From when to when each finding held while the feed was applied."""
+    a, b = both_systems(spark, base_dir)
+    return timeline.finding_periods(a, b, _feed(spark, base_dir))
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each customer record with the time it was valid."""
+    a, b = both_systems(spark, base_dir)
+    return timeline.customer_history(a, b, _feed(spark, base_dir))
+
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH {merged_snapshot_sql()},
+e AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY system, customer_id, event_time ORDER BY change_id DESC) = 1)
+SELECT source_system, customer_id, name, email, city, status, updated_at, NULL::TIMESTAMP AS valid_from,
+       (SELECT min(event_time) FROM e WHERE e.system = snap.source_system AND e.customer_id = snap.customer_id) AS valid_to
+FROM snap
+UNION ALL
+SELECT system, customer_id, name, email, city, status, updated_at, event_time, ended FROM (
+  SELECT *, lead(event_time) OVER (PARTITION BY system, customer_id ORDER BY event_time) AS ended FROM e
+) x WHERE op = 'UPSERT'
+"""

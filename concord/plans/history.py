@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concord.operators import history
-from concord.sources.tables import read_table
+from concord.plans import runs
+from concord.session import scratch_path
+from concord.sources import history_store
+from concord.sources.tables import both_systems, read_table
 
 
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -258,3 +261,14 @@ c AS (
 )
 SELECT * FROM c WHERE copies_in_latest <> copies_in_previous
 """
+
+
+def backfill_daily_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconcile both systems as they stood at the end of each day of the feed, and store each day as a run.
+
+    The stored tables of `base_dir` are only read: the new runs go to a history of
+    their own in the shared folder, whose ids continue after those in use.
+    """
+    root = scratch_path(spark, "daily-runs")
+    history_store.reserve_ids(spark, root, *_tables(spark, base_dir))
+    return runs.backfill_daily_runs(spark, *both_systems(spark, base_dir), read_table(spark, base_dir, "customer_updates"), root)

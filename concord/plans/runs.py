@@ -6,13 +6,16 @@ leaves the previous state readable and a rerun never stacks rows.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.operators import changes, detect, faults
+from concord.functions.ordering import number_rows
+from concord.operators import changes, detect, faults, repair, timeline
 from concord.operators.detect import ISSUE_COLUMNS
 from concord.sources import history_store, snapshots, store
-from concord.sources.tables import read_table
+from concord.sources.tables import UPDATES_SCHEMA, read_table
 
 MANIFEST_SCHEMA = (
     "issue_type STRING, customer_id STRING, source_system STRING, field STRING, value_in_a STRING, "
@@ -20,6 +23,13 @@ MANIFEST_SCHEMA = (
 )
 
 
+EFFECTIVE_CHANGES_SCHEMA = (
+    "source_system STRING, customer_id STRING, event_time TIMESTAMP_NTZ, change_id BIGINT, op STRING, "
+    "name STRING, email STRING, city STRING, status STRING, updated_at TIMESTAMP_NTZ"
+)
+BACKFILL_SCHEMA = "day DATE, run_id BIGINT, system_a_record_count BIGINT, system_b_record_count BIGINT"
+
+
 class PlanTargetsMissing(ValueError):
     """Raised when a fault plan names keys the baseline does not hold."""
 
@@ -98,3 +108,66 @@ def run_incremental(
     previous = history_store.read_issues(spark, history_root).where(F.col("run_id") == previous_run_id)
     kept = previous.join(changes.touched_keys(updates), "customer_id", "left_anti").select(*ISSUE_COLUMNS)
     return history_store.record_run(spark, history_root, run_id, kept.unionByName(fresh.select(*ISSUE_COLUMNS)), a, b)
+
+
+def write_repairs(spark: SparkSession, a: DataFrame, b: DataFrame, root: str, at: datetime.datetime, after: int = 0) -> dict[str, str]:
+    """Write the repairs of both systems as a change feed, and the findings they leave open for stewards.
+
+    All changes happen `at` one moment and have ids above `after`: pass the time of
+    the repair and the greatest change_id in use, so that they win over earlier ones.
+    """
+    moment = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+    changes_ = number_rows(repair.repair_changes(a, b)).withColumn("change_id", F.col("seq") + after + 1)
+    feed = changes_.withColumn("event_time", moment).withColumn("ingested_at", moment)
+    version = store.new_version()
+    left = store.write_version(repair.open_findings(a, b), f"{root}/open_findings", version=version)
+    columns = [c.split(" ")[0] for c in UPDATES_SCHEMA.split(", ")]
+    return {"feed": store.write_version(feed.select(*columns), f"{root}/repairs", version=version), "open_findings": left}
+
+
+def write_history(spark: SparkSession, a: DataFrame, b: DataFrame, updates: DataFrame, root: str) -> str:
+    """Add changes to the stored customer history under `root`; return the folder of its new version.
+
+    `a` and `b` are the starting rows. Changes may arrive late, again or in
+    pieces: the effective ones are kept beside the history, so it always equals one
+    built from all changes at once.
+    """
+    version = store.new_version()
+    earlier = store.read_latest(spark, f"{root}/effective_changes", EFFECTIVE_CHANGES_SCHEMA)
+    merged = timeline.latest_of_moment(earlier.unionByName(timeline.effective_changes(updates)))
+    path = store.write_version(merged, f"{root}/effective_changes", version=version)
+    known = spark.read.schema(EFFECTIVE_CHANGES_SCHEMA).parquet(path)
+    return store.write_version(timeline.history_of_changes(a, b, known), f"{root}/history", version=version)
+
+
+def backfill_daily_runs(
+    spark: SparkSession, a: DataFrame, b: DataFrame, updates: DataFrame, root: str, name: str = "daily", days_at_once: int = 31
+) -> DataFrame:
+    """Store one full reconciliation for each day of the feed, as both systems stood at its end.
+
+    Returns day, run_id, system_a_record_count, system_b_record_count and
+    issue_count from the stored runs. `a` and `b` are the starting rows.
+
+    The run ids of all days are claimed first and kept under `name`. A job that
+    was stopped goes on with them: finished days are left alone, others replace
+    what their earlier attempt left. One job at a time may run under a name. The
+    findings of all days come from one pass over the feed; `days_at_once` days are
+    written together, the unit of work that a stopped job repeats.
+    """
+    plan_root = f"{root}/backfills/{name}"
+    if store.latest_path(spark, plan_root) is None:
+        rows = [(r.day, history_store.claim_run_id(spark, root), r.a, r.b) for r in timeline.rows_by_day(a, b, updates).orderBy("day").collect()]
+        store.write_version(spark.createDataFrame(rows, BACKFILL_SCHEMA).coalesce(1), plan_root)
+    plan = store.read_latest(spark, plan_root, BACKFILL_SCHEMA)
+    done = history_store.read_runs(spark, root).where("status = 'SUCCEEDED'").select("run_id", "issue_count")
+    open_days = plan.join(done, "run_id", "left_anti").orderBy("day").collect()
+    if open_days:
+        findings = store.scratch_table(timeline.findings_by_day(a, b, updates), "daily-findings")
+    for first in range(0, len(open_days), days_at_once):
+        part = open_days[first : first + days_at_once]
+        run_of_day = F.create_map(*[x for r in part for x in (F.lit(r.day), F.lit(r.run_id).cast("bigint"))])
+        found = timeline.on_days(findings, [r.day for r in part]).withColumn("run_id", run_of_day[F.col("day")])
+        history_store.record_runs(spark, root, found, {r.run_id: (r.system_a_record_count, r.system_b_record_count) for r in part})
+    return plan.join(history_store.read_runs(spark, root).select("run_id", "issue_count"), "run_id").select(
+        "day", "run_id", "system_a_record_count", "system_b_record_count", "issue_count"
+    )

@@ -5,8 +5,9 @@ Layout under a root folder: `runs/v=<version>/run_id=<id>/` and
 issues and then its final run row, each into its own run_id partition with
 Spark's overwrite. A run restarted under the same id replaces its earlier
 attempt instead of doubling it, and a run killed on the way never reads as
-SUCCEEDED. Run ids are claimed by creating a marker file, which only one of
-several jobs can do; issue ids are unique over the whole table. Deleting runs writes new versions of both tables (issues first), so no
+SUCCEEDED. Run ids, and issue ids in blocks, are claimed by creating marker files,
+which only one of several jobs can do, so both are unique over the whole
+history. Deleting runs writes new versions of both tables (issues first), so no
 reader ever sees an issue of a deleted run, even after a crash mid-way.
 """
 
@@ -26,8 +27,10 @@ from concord.sources.tables import ISSUES_SCHEMA, RUNS_SCHEMA
 ISSUE_ROW_SCHEMA = ", ".join(c for c in ISSUES_SCHEMA.split(", ") if not c.startswith("run_id"))
 RUN_ROW_SCHEMA = ", ".join(c for c in RUNS_SCHEMA.split(", ") if not c.startswith("run_id"))
 
-# An issue id is its run id followed by this many bits for the issue's place in the run: a trillion issues a run.
-ISSUE_BITS = 40
+# Issue ids are claimed in blocks of this many. They don't depend on run ids, which may have any value.
+ISSUE_BLOCK = 1 << 24
+# New run ids stay below this, however large the ids are that callers chose themselves.
+LARGEST_CLAIM = 1 << 62
 
 
 def _current(spark: SparkSession, root: str, row_schema: str) -> str:
@@ -54,18 +57,52 @@ def _now() -> datetime.datetime:
 
 
 def claim_run_id(spark: SparkSession, root: str) -> int:
-    """A run id above all ids of stored runs and issues that no other job gets.
+    """A run id above those of stored runs and issues that no other job gets.
 
     The claim is a file that is created only if absent, which HDFS and local
     file systems do atomically.
     """
     used = read_runs(spark, root).select("run_id").unionByName(read_issues(spark, root).select("run_id"))
-    run_id = (used.agg(F.max("run_id")).first()[0] or 0) + 1
+    stored = used.where(F.col("run_id") < LARGEST_CLAIM).agg(F.max("run_id")).first()[0] or 0
+    run_id = max(stored, *store.claimed(spark, f"{root}/run_ids"), 0) + 1
     while not store.claim(spark, f"{root}/run_ids/{run_id}"):
         run_id += 1
     return run_id
 
 
+def claim_issue_ids(spark: SparkSession, root: str, count: int) -> int:
+    """The first of `count` consecutive issue ids that no other run gets."""
+    folder = f"{root}/issue_ids"
+    blocks = max(1, -(-count // ISSUE_BLOCK))
+    taken = store.claimed(spark, folder)
+    if taken:
+        first = max(taken) + 1
+    else:
+        first = (read_issues(spark, root).agg(F.max("issue_id")).first()[0] or 0) // ISSUE_BLOCK + 1
+    block = first
+    while block < first + blocks:
+        if not store.claim(spark, f"{folder}/{block}"):
+            first = block + 1  # another job took it: begin anew behind it
+        block += 1
+    return first * ISSUE_BLOCK
+
+
+def reserve_ids(spark: SparkSession, root: str, runs: DataFrame, issues: DataFrame) -> None:
+    """Keep the ids of runs and issues that are stored elsewhere from being given to new ones."""
+    run_ids = runs.select("run_id").unionByName(issues.select("run_id")).agg(F.max("run_id")).first()[0]
+    issue_id = issues.agg(F.max("issue_id")).first()[0]
+    for folder, number in (("run_ids", run_ids), ("issue_ids", None if issue_id is None else issue_id // ISSUE_BLOCK)):
+        if number is not None and number >= 0:
+            store.claim(spark, f"{root}/{folder}/{number}")
+
+
+def _with_issue_ids(spark: SparkSession, root: str, findings: DataFrame) -> DataFrame:
+    """Number findings where they lie and add an issue_id unique over the whole history."""
+    numbered = number_rows(findings)
+    count = (numbered.agg(F.max("seq")).first()[0] or 0) + 1
+    return numbered.withColumn("issue_id", F.col("seq") + claim_issue_ids(spark, root, count)).drop("seq")
+
+
 def record_run(
     spark: SparkSession,
     root: str,
@@ -89,9 +126,7 @@ def record_run(
     write_run(None, "RUNNING", None, None, 0)
     status, a_rows, b_rows, n_issues, error = "FAILED", None, None, 0, None
     try:
-        numbered = number_rows(findings.select(*ISSUE_COLUMNS), ISSUE_COLUMNS)
-        issue_id = F.lit(run_id << ISSUE_BITS).cast("bigint") + F.col("seq")
-        numbered.select(issue_id.alias("issue_id"), *ISSUE_COLUMNS).write.mode("overwrite").parquet(issues_path)
+        _with_issue_ids(spark, root, findings.select(*ISSUE_COLUMNS)).select("issue_id", *ISSUE_COLUMNS).write.mode("overwrite").parquet(issues_path)
         n_issues = spark.read.schema(ISSUE_ROW_SCHEMA).parquet(issues_path).count()
         a_rows, b_rows = a.count(), b.count()
         status = "SUCCEEDED"
@@ -103,6 +138,37 @@ def record_run(
     return {"run_id": run_id, "status": status, "issues": n_issues, "system_a_rows": a_rows, "system_b_rows": b_rows}
 
 
+def record_runs(spark: SparkSession, root: str, findings: DataFrame, records: dict[int, tuple[int, int]]) -> None:
+    """Store the findings of several runs at once, then their run rows.
+
+    `findings` has a run_id besides the issue columns; `records` gives the rows
+    read from A and B for each run. A run reads as RUNNING until the issues of all
+    are complete. Called again with the same ids it replaces what is there.
+    """
+    started = _now()
+    issues_root = _current(spark, f"{root}/issues", ISSUE_ROW_SCHEMA)
+    runs_root = _current(spark, f"{root}/runs", RUN_ROW_SCHEMA)
+
+    def write(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+    def write_runs(finished: datetime.datetime | None, status: str, issues: dict[int, int]) -> None:
+        rows = [(run, started, finished, status, *(counts if finished else (None, None)), issues.get(run, 0)) for run, counts in records.items()]
+        write(spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1), runs_root)
+
+    write_runs(None, "RUNNING", {})
+    try:
+        numbered = _with_issue_ids(spark, root, findings.select("run_id", *ISSUE_COLUMNS))
+        write(numbered.select("run_id", "issue_id", *ISSUE_COLUMNS), issues_root)
+        found = dict(numbered.groupBy("run_id").count().collect())
+        for run in set(records) - set(found):  # an earlier attempt may have left issues here
+            spark.createDataFrame([], ISSUE_ROW_SCHEMA).write.mode("overwrite").parquet(f"{issues_root}/run_id={run}")
+    except Exception:
+        write_runs(_now(), "FAILED", {})
+        raise
+    write_runs(_now(), "SUCCEEDED", found)
+
+
 def delete_runs(spark: SparkSession, root: str, run_ids: DataFrame) -> None:
     """Remove runs and all their issues: new issue version first, then new run version."""
     runs, issues = read_runs(spark, root), read_issues(spark, root)

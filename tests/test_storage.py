@@ -1,9 +1,11 @@
 """Write paths: reloads do not stack, failures leave old state readable, retries do not double."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from concord.operators import changes, detect, faults
+from concord.operators import changes, detect, faults, timeline
 from concord.plans import runs
 from concord.sources import history_store, landing, snapshots, store
 from concord.sources.tables import both_systems, read_table
@@ -59,6 +61,67 @@ def test_run_retry_does_not_double_and_failure_is_recorded(spark, base, tmp_path
     assert len(failed) == 1 and failed[0].status == "FAILED" and failed[0].finished_at is not None
 
 
+def test_run_ids_may_have_any_size_and_need_no_sort(spark, base, tmp_path):
+    root = str(tmp_path / "history")
+    a, b = both_systems(spark, base)
+    findings = detect.reconcile(a, b).limit(50)
+    for run_id in (20260815, 2**63 - 1, 4):
+        history_store.record_run(spark, root, run_id, findings, a, b)
+    assert history_store.record_run(spark, root, None, findings, a, b)["run_id"] == 20260816
+    issues = history_store.read_issues(spark, root)
+    assert issues.count() == issues.select("issue_id").distinct().count() == 200
+    plan = history_store._with_issue_ids(spark, root, findings)._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in plan
+    first = history_store.claim_issue_ids(spark, root, 3 * history_store.ISSUE_BLOCK)
+    assert history_store.claim_issue_ids(spark, root, 1) == first + 3 * history_store.ISSUE_BLOCK
+
+
+def test_backfill_goes_on_where_it_stopped(spark, data_dir, tmp_path, monkeypatch):
+    """Every day is one run with the findings of its last moment, also after a stop; earlier runs stay as they were."""
+    root, base = str(tmp_path / "history"), f"{data_dir}/sf0.001"
+    a, b = both_systems(spark, base)
+    updates = read_table(spark, base, "customer_updates")
+    runs.run_reconciliation(spark, a, b, root, 7)
+    earlier = bag(tuple(r) for r in history_store.read_issues(spark, root).collect())
+    record, calls = history_store.record_runs, []
+
+    def stops_in_the_second_part(spark, root, findings, records):
+        calls.append(sorted(records))
+        if len(calls) == 2:  # made-up stop after the issues are written and before the run rows are
+            record(spark, root, _poisoned(findings, "details"), records)
+        record(spark, root, findings, records)
+
+    monkeypatch.setattr(history_store, "record_runs", stops_in_the_second_part)
+    with pytest.raises(Exception):
+        runs.backfill_daily_runs(spark, a, b, updates, root, days_at_once=12)
+    got = runs.backfill_daily_runs(spark, a, b, updates, root, days_at_once=12).collect()
+    assert len(calls) > 3 and calls[0] not in calls[1:] and calls[2] == calls[1]
+    assert runs.backfill_daily_runs(spark, a, b, updates, root).count() == len(got) == len({r.run_id for r in got})
+    days = {r.event_time.date() for r in updates.select("event_time").collect()}
+    assert {r.day for r in got} == days and min(r.run_id for r in got) > 7
+    issues = history_store.read_issues(spark, root)
+    assert bag(tuple(r) for r in issues.where("run_id = 7").collect()) == earlier
+    assert issues.count() == issues.select("issue_id").distinct().count()
+    assert {r.status for r in history_store.read_runs(spark, root).collect()} == {"SUCCEEDED"}
+    for row in sorted(got, key=lambda r: r.day)[:: len(got) // 2]:
+        end = datetime.datetime.combine(row.day, datetime.time.max)
+        then_a, then_b = changes.split_systems(changes.apply_changes(a, b, updates, as_of=end))
+        want = bag(tuple(r) for r in detect.reconcile(then_a, then_b).collect())
+        assert bag(tuple(r) for r in issues.where(F.col("run_id") == row.run_id).select(*detect.ISSUE_COLUMNS).collect()) == want
+        assert (row.system_a_record_count, row.system_b_record_count) == (then_a.count(), then_b.count())
+        assert row.issue_count == sum(want.values())
+
+
+def test_stored_history_grows_as_if_built_at_once(spark, data_dir, tmp_path):
+    base, root = f"{data_dir}/sf0.001", str(tmp_path / "history")
+    a, b = both_systems(spark, base)
+    updates = read_table(spark, base, "customer_updates")
+    for part in (2, 0, 1, 1):  # out of order, and one part twice
+        path = runs.write_history(spark, a, b, updates.where(F.pmod("change_id", F.lit(3)) == part), root)
+    want = timeline.customer_history(a, b, updates)
+    assert bag(tuple(r) for r in spark.read.parquet(path).collect()) == bag(tuple(r) for r in want.collect())
+
+
 def test_delete_failed_runs_leaves_no_orphans(spark, base, tmp_path):
     root = str(tmp_path / "history")
     a, b = both_systems(spark, base)
