@@ -95,14 +95,18 @@ def _row(spec: Spec) -> Column:
 
 def starting_states(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:
     """customer_id, a, b: the state of each key in both systems before any change. One aggregation."""
-    failure = first_failure(spec)
-    aggregates = []
-    for side in ("A", "B"):
-        mine = F.col(SIDE) == side
-        failed = [F.when(F.max(mine & F.coalesce(failure["reason"] == r.reason, F.lit(False))), F.struct(F.lit(r.field).alias("field"), F.lit(r.reason).alias("reason"))) for r in spec.rules]
-        state = _side_state(F.count_if(mine), F.first(F.when(mine, _row(spec)), ignorenulls=True), F.array_compact(F.array(*failed)))
-        aggregates.append(state.alias(side.lower()))
-    return tag_sources(a, b).groupBy(KEY).agg(*aggregates)
+    rules = list(enumerate(spec.rules))
+    reason = first_failure(spec)["reason"]
+    failed = F.coalesce(*[F.when(reason == r.reason, F.lit(1 << k)) for k, r in rules], F.lit(0))
+    # Which rules rows failed first is one number, a bit for each rule.
+    rows = tag_sources(a, b).select(SIDE, KEY, failed.alias("failed"), _row(spec).alias("row"))
+    aggregates, states = [], []
+    for side, name in (("A", "a"), ("B", "b")):
+        of = lambda value, side=side: F.when(F.col(SIDE) == side, value)
+        aggregates += [F.count(of(F.lit(1))).alias(f"rows_{name}"), F.bit_or(of(F.col("failed"))).alias(f"failed_{name}"), F.first(of(F.col("row")), ignorenulls=True).alias(f"row_{name}")]
+        hits = [F.when(F.col(f"failed_{name}").bitwiseAND(1 << k) != 0, F.struct(F.lit(r.field).alias("field"), F.lit(r.reason).alias("reason"))) for k, r in rules]
+        states.append(_side_state(F.col(f"rows_{name}"), F.col(f"row_{name}"), F.array_compact(F.array(*hits))).alias(name))
+    return rows.groupBy(KEY).agg(*aggregates).select(KEY, *states)
 
 
 def changed_states(updates: DataFrame, spec: Spec = CUSTOMER) -> DataFrame:

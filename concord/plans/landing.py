@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concord.sources import landing
+from concord.operators.detect import ISSUE_COLUMNS
+from concord.plans import runs
+from concord.plans.customers import RECONCILE_CUSTOMERS_SQL, USABLE
+from concord.session import scratch_path
+from concord.sources import history_store, landing
 from concord.sources.tables import read_table
 
 
@@ -74,3 +78,25 @@ SELECT j.batch_id, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS
        any_value(d.deliveries) AS deliveries
 FROM j JOIN d USING (batch_id) GROUP BY j.batch_id
 """
+
+
+def reconcile_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored findings of a run over the newest extracts of both systems."""
+    root = scratch_path(spark, "extracts")
+    runs.reconcile_extracts(spark, _lines(spark, base_dir), f"{root}/snapshots", f"{root}/history")
+    return history_store.read_issues(spark, f"{root}/history").select(*ISSUE_COLUMNS)
+
+
+RECONCILE_EXTRACTS_SQL = f"""
+WITH l AS (
+  SELECT j.*, r.received_at, r.batch_id FROM ({LOAD_CUSTOMER_SNAPSHOTS_SQL}) j
+  JOIN (SELECT DISTINCT record_no, received_at, batch_id FROM customer_landing) r USING (record_no)
+),
+kept AS (
+  SELECT * EXCLUDE (record_no, received_at, batch_id) FROM l
+  QUALIFY NOT ({USABLE}) OR rank() OVER (PARTITION BY source_system, customer_id ORDER BY received_at DESC, batch_id DESC) = 1
+),
+sa AS (SELECT * EXCLUDE (source_system) FROM kept WHERE source_system = 'A'),
+sb AS (SELECT * EXCLUDE (source_system) FROM kept WHERE source_system = 'B')
+SELECT * FROM ({RECONCILE_CUSTOMERS_SQL.replace('system_a_customers', 'sa').replace('system_b_customers', 'sb')}) r
+"""

@@ -49,6 +49,16 @@ def run_from_snapshot(spark: SparkSession, snapshot_root: str, history_root: str
     return run_reconciliation(spark, a, b, history_root, run_id)
 
 
+def reconcile_extracts(spark: SparkSession, lines: DataFrame, snapshot_root: str, history_root: str) -> dict[str, object]:
+    """Load the newest extracts of both systems as one snapshot, reconcile them and store the run.
+
+    Unusable lines are set aside with their reason. A load that fails leaves the
+    previous snapshot as it is, and no run.
+    """
+    snapshots.load_customer_snapshots(spark, lines, snapshot_root, newest_only=True)
+    return run_from_snapshot(spark, snapshot_root, history_root)
+
+
 def plant_faults(
     spark: SparkSession, base: DataFrame, plan: DataFrame, out_root: str, strict: bool = False
 ) -> dict[str, str]:
@@ -156,7 +166,8 @@ def backfill_daily_runs(
     """
     plan_root = f"{root}/backfills/{name}"
     if store.latest_path(spark, plan_root) is None:
-        rows = [(r.day, history_store.claim_run_id(spark, root), r.a, r.b) for r in timeline.rows_by_day(a, b, updates).orderBy("day").collect()]
+        days = timeline.rows_by_day(a, b, updates).orderBy("day").collect()
+        rows = [(r.day, run_id, r.a, r.b) for r, run_id in zip(days, history_store.claim_run_ids(spark, root, len(days)))]
         store.write_version(spark.createDataFrame(rows, BACKFILL_SCHEMA).coalesce(1), plan_root)
     plan = store.read_latest(spark, plan_root, BACKFILL_SCHEMA)
     done = history_store.read_runs(spark, root).where("status = 'SUCCEEDED'").select("run_id", "issue_count")

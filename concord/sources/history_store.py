@@ -56,18 +56,20 @@ def _now() -> datetime.datetime:
     return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
 
 
-def claim_run_id(spark: SparkSession, root: str) -> int:
-    """A run id above those of stored runs and issues that no other job gets.
+def claim_run_ids(spark: SparkSession, root: str, count: int = 1) -> list[int]:
+    """Run ids above those of stored runs and issues that no other job gets, ascending.
 
-    The claim is a file that is created only if absent, which HDFS and local
-    file systems do atomically.
+    A claim is a file that is created only if absent, which HDFS and local file
+    systems do atomically.
     """
     used = read_runs(spark, root).select("run_id").unionByName(read_issues(spark, root).select("run_id"))
     stored = used.where(F.col("run_id") < LARGEST_CLAIM).agg(F.max("run_id")).first()[0] or 0
-    run_id = max(stored, *store.claimed(spark, f"{root}/run_ids"), 0) + 1
-    while not store.claim(spark, f"{root}/run_ids/{run_id}"):
+    run_id, found = max(stored, *store.claimed(spark, f"{root}/run_ids"), 0), []
+    while len(found) < count:
         run_id += 1
-    return run_id
+        if store.claim(spark, f"{root}/run_ids/{run_id}"):
+            found.append(run_id)
+    return found
 
 
 def claim_issue_ids(spark: SparkSession, root: str, count: int) -> int:
@@ -116,7 +118,7 @@ def record_run(
     On failure the run row is still written, with status FAILED, and the error is raised.
     """
     started = _now()
-    run_id = claim_run_id(spark, root) if run_id is None else run_id
+    run_id = claim_run_ids(spark, root)[0] if run_id is None else run_id
     issues_path = f"{_current(spark, f'{root}/issues', ISSUE_ROW_SCHEMA)}/run_id={run_id}"
     runs_path = f"{_current(spark, f'{root}/runs', RUN_ROW_SCHEMA)}/run_id={run_id}"
 

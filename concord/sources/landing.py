@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from concord.functions.rules import is_present
+
 # Column length limits of the customer tables, in characters.
 LENGTH_LIMITS = (("customer_id", 20), ("name", 100), ("email", 255), ("city", 100), ("status", 20))
 
@@ -64,16 +66,38 @@ def loadable(landing: DataFrame) -> DataFrame:
     The surrogate id is the line's record_no: unique over both systems, and the
     same on every retry or reload of the same lines.
     """
-    ok = checked_lines(landing).where(F.col("reason").isNull())
-    return ok.select(
-        "record_no",
-        F.col("system").alias("source_system"),
-        F.col("record_no").alias("id"),
-        *[_cut(c, n) for c, n in LENGTH_LIMITS],
-        parsed_updated_at("updated_at").alias("updated_at"),
+    return _loaded(landing, "record_no")
+
+
+def _loaded(landing: DataFrame, *keep: str) -> DataFrame:
+    return (
+        checked_lines(landing)
+        .where(F.col("reason").isNull())
+        .select(
+            *keep,
+            F.col("system").alias("source_system"),
+            F.col("record_no").alias("id"),
+            *[_cut(c, n) for c, n in LENGTH_LIMITS],
+            parsed_updated_at("updated_at").alias("updated_at"),
+        )
     )
 
 
+def newest_extracts(landing: DataFrame) -> DataFrame:
+    """Snapshot rows of both systems as their newest extracts state them.
+
+    Of the loaded lines of a system and usable key only those of one extract stay:
+    the last received, of several at once the one with the greatest batch_id. Lines
+    with an unusable key all stay. The order and repetition of deliveries don't matter.
+    """
+    lines = _loaded(landing, "received_at", "batch_id").withColumn("extract", F.struct("received_at", "batch_id"))
+    keys = ["source_system", "customer_id"]
+    usable = lines.where(is_present("customer_id"))
+    newest = usable.groupBy(*keys).agg(F.max("extract").alias("extract"))
+    kept = usable.join(newest, [*keys, "extract"], "left_semi").unionByName(lines.where(~is_present("customer_id")))
+    return kept.drop("extract", "received_at", "batch_id")
+
+
 def duplicate_batches(landing: DataFrame) -> DataFrame:
     """Batches delivered more than once: distinct lines and the largest number of copies of a line."""
     per_line = landing.groupBy("batch_id", "record_no").agg(F.count(F.lit(1)).alias("copies"))

@@ -18,16 +18,18 @@ def write_snapshot(rows: DataFrame, root: str, version: str | None = None) -> st
     return store.write_version(rows.select(*cols), f"{root}/snapshot", partition_by=["source_system"], version=version)
 
 
-def load_customer_snapshots(spark: SparkSession, lines: DataFrame, root: str) -> dict[str, object]:
+def load_customer_snapshots(spark: SparkSession, lines: DataFrame, root: str, newest_only: bool = False) -> dict[str, object]:
     """Load landing lines: quarantine first, then the snapshot of both systems in one write.
 
+    With `newest_only` each customer is loaded from the newest extract that holds it.
+
     Returns the snapshot folder, the quarantine folder and the row count per
     system. A failure before the snapshot's `_SUCCESS` leaves the previous
     snapshot as the newest readable one.
     """
     version = store.new_version()
     qpath = store.write_version(landing.quarantine(lines), f"{root}/quarantine", version=version)
-    spath = write_snapshot(landing.loadable(lines), root, version=version)
+    spath = write_snapshot(landing.newest_extracts(lines) if newest_only else landing.loadable(lines), root, version=version)
     counts = {r["source_system"]: r["rows"] for r in snapshot_counts(spark.read.schema(SNAPSHOT_SCHEMA).parquet(spath)).collect()}
     return {"snapshot": spath, "quarantine": qpath, "rows": {s: counts.get(s, 0) for s in landing.SYSTEMS}}
 
