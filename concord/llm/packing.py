@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 LENGTH = 4096
 END_ID = 2
 GROUP_CHARS = 4_000_000
-WORDS_KEPT = 600_000
+#: A task forgets the words it has met when they take this many bytes.
+BYTES_KEPT = 50_000_000
 #: Room in a sequence that is left as padding rather than filled with a piece cut from another document.
 SMALL_GAP = 16
 #: Marks that the tokenizer never joins with a letter or digit before them.
@@ -43,8 +44,8 @@ class WordTokenizer:
     Such a tokenizer never joins what white space separates, so each distinct
     word is tokenized once and remembered, as the bytes of its 32-bit ids. It
     also parts a letter or digit from the marks that end the word, so "word,"
-    takes the ids of "word" and ",". Words that may hold a special token stay
-    whole. Plain words go straight to the tokenizer's byte-level model, which
+    takes the ids of "word" and ",". Words that may hold a special token, which
+    is only one as it is written, stay whole and in their own case. Plain words go straight to the tokenizer's byte-level model, which
     takes a third of the time that normalizing and splitting them first does.
     """
 
@@ -54,13 +55,16 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
+        self._size = 0
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, as encoding it whole without special tokens gives them."""
-        split = [(t or "").encode().lower().split() for t in texts]
-        if len(self._known) > WORDS_KEPT:
+        split = [[w if b"<|" in w else w.lower() for w in t.split()] if b"<|" in t else t.lower().split() for t in [(t or "").encode() for t in texts]]
+        if self._size > BYTES_KEPT:
             self._known.clear()
+            self._size = 0
         new = {w for words in split for w in words if w not in self._known}
+        self._size += sum(map(len, new)) + 100 * len(new)
         marked = [(w, core) for w in new if (core := w.rstrip(MARKS)) != w and core[-1:].isalnum() and b"<|" not in w]
         new.difference_update(w for w, _ in marked)
         new.update(part for w, core in marked for part in (core, w[len(core) :]) if part not in self._known)
@@ -180,13 +184,15 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, length: int = LENGTH,
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = spark.sparkContext.broadcast(source.read())
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Null ids travel as a mark of their own: beside a missing value, pandas would round large ids.
+    doc_id = F.col("doc_id").cast("long")
+    docs = docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNotNull().alias("has_id"), F.col("text").cast("string").alias("text"))
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, round(chars / group_chars))
-    spread = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(groups))
+    spread = F.pmod(F.xxhash64("doc_id", F.when(~F.col("has_id"), F.col("text"))), F.lit(groups))
 
     def pack_group(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "text"], na_position="first")
+        frame = frame.sort_values(["has_id", "doc_id", "text"], na_position="first")
         texts, ids = [t if isinstance(t, str) else "" for t in frame["text"]], []
         tokenizer = _tokenizer(definition.value)
         for a in range(0, len(texts), 256):
@@ -199,7 +205,7 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, length: int = LENGTH,
                 rows.append((doc, start, size, crc, len(ids[doc]), (key[0] << 32) + number, offset))
                 offset += size
         out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-        out["doc_id"] = frame["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None)[out["doc_id"]]
+        out["doc_id"] = frame["doc_id"].astype("Int64").where(frame["has_id"]).to_numpy(dtype=object, na_value=None)[out["doc_id"]]
         return out
 
     return docs.withColumn("pack_group", spread).groupBy("pack_group").applyInPandas(pack_group, PIECES)

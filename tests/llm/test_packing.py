@@ -7,12 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from concord.llm import packing
 from concord.llm.packing import WordTokenizer, pack, packed_sequences
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [
     None, "", "  \n", "It's the dog's; don't!", "CAFÉ café é Å", "<|endoftext|> a<|startoftext|>b", "x" * 3000,
     "a b c", "İstanbul. Σας", "1234,5.6 \U0001f600‍!", "中文 text", "tab\tnew\x0bline\x0c\x1c\x85end", "w " * 30000,
+    "<|ENDOFTEXT|> x<|EndOfText|>y Z<|endoftext|>W <|startOFtext|> A<|B|>C <|", "I<|endoftext|>'LL",
     "don't'. a<|endoftext|>, b|> 'll' we'll' é, é,! a'‘, b…, c_ _d_ --e-- ½, straße× ÿ÷ über- naïve?! ½a",
 ]
 
@@ -63,9 +65,20 @@ def test_round_trip(spark, data_dir):
 
 
 def test_null_ids_and_repeated_rows(spark):
-    rows = [(None, "a b", 1), (None, "a b", 1), (3, "c", 1), (3, "c", 1), (None, None, 1)]
+    large = 2**53 + 1  # not a whole number as a double
+    rows = [(None, "a b", 1), (None, "a b", 1), (3, "c", 1), (3, "c", 1), (None, None, 1), (large, "c", 1)]
     got = packed_sequences(spark.createDataFrame(rows, "doc_id long, text string, start long"), TOKENIZER).collect()
-    assert sorted((str(r.doc_id), r.doc_tokens) for r in got) == [("3", 2), ("3", 2), ("None", 1), ("None", 3), ("None", 3)]
+    want = [("3", 2), ("3", 2), (str(large), 2), ("None", 1), ("None", 3), ("None", 3)]
+    assert sorted((str(r.doc_id), r.doc_tokens) for r in got) == want
+
+
+def test_words_met_are_forgotten_by_size(monkeypatch):
+    monkeypatch.setattr(packing, "BYTES_KEPT", 1000)
+    with open(TOKENIZER, encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    for k in range(30):
+        tokenizer.ids([f"word{k} " + "x" * 500 + str(k)])
+        assert sum(map(len, tokenizer._known)) < 3000
 
 
 def test_empty_table(spark):
