@@ -14,6 +14,8 @@ def test_decisions_take_effect(spark, scratch):
     rows = [(i, t) for i, t in clean.items()]
     rows += [(10, clean[0].upper()), (11, clean[1] + " more"), (12, f"before {leaked} after"), (13, None), (14, "12 34"), (None, "no id but text")]
     docs = spark.createDataFrame([(i, t, "en", "s", 1, "x") for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long, row string")
+    clashing = ["document", "found", "found_language", "content_file", "content_row", "kept", "component_id", "item_id", "digest"]
+    docs = docs.withColumns({name: F.lit(name) for name in clashing})
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     left, frame = [], spark.read.parquet(f"{scratch}/documents.parquet")
@@ -31,6 +33,15 @@ def test_decisions_take_effect(spark, scratch):
     assert {r.doc_id for r in out.collect()} == left[3]
 
 
+def test_stages_of_an_empty_table(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "alpha beta gamma delta epsilon")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, scratch).collect() == []
+
+
 def test_similar_from_80_percent(spark):
     """Made-up pairs of texts that share 82 % and 78 % of their shingles: one of the first two stays, both of the others."""
     docs = []
