@@ -3,11 +3,17 @@
 Each stage works on the documents that the one before it kept, and all but the
 last return the columns of `documents`. A stage's result is written as Parquet
 and read again for the next one, so a failed run can go on from the last stage.
+
+Extra columns stay as they are, whatever their names. An empty table stays
+empty. Null texts go at the first stage. Rows without a doc_id stay until the end
+unless their text equals another one. Texts count whole, however long. Of rows
+that repeat a doc_id and its text one stays.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from concord.llm.components import stored
 from concord.llm.decontamination import contaminated_documents
@@ -25,16 +31,16 @@ SIMILAR = 80
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a recognised language; texts that are null or hold no letter go."""
-    found = language_column(docs, train_language_model(docs))
-    kept = docs.select("*", found.alias("found_language"))
-    return kept.where((kept.found_language["lang_pred"] != UNKNOWN) & (kept.found_language["score"] >= LANGUAGE_SCORE)).select(*docs.columns)
+    found = language_column(docs, train_language_model(docs)).alias("found")
+    known = (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LANGUAGE_SCORE)
+    return docs.select(F.struct("*").alias("document"), found).where(known).select("document.*")
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One row of each group of equal texts, the one with the largest doc_id."""
     place = ["content_file", "content_row"]
-    source = located(docs)
-    return source.join(exact_duplicates(docs).where("not kept").select(place), place, "left_anti").select(*docs.columns)
+    source = located(docs.select(F.struct("*").alias("document")))
+    return source.join(exact_duplicates(docs).where("not kept").select(place), place, "left_anti").select("document.*")
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
