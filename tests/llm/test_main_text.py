@@ -54,6 +54,25 @@ def test_names_never_remove_the_article():
     assert text(f"<div>{'A long story. ' * 20}</div><div class='widget'><article>Teaser</article></div>") == [("A long story. " * 20).strip()]
 
 
+def test_parts_with_most_of_the_text_stay():
+    """Made-up layouts in which the article stands in a form, a named part or a plain element."""
+    text = lambda source: [t for _, t in Page(source).article()]
+    story = "A long story. " * 20
+    assert text("<form id='aspnetForm'><nav>Menu</nav><article>Story</article><footer>All about us and our firm</footer></form>") == ["Story"]
+    assert text(f"<form><nav>Menu</nav><div>{story}</div><footer>Us</footer></form>") == [story.strip()]
+    assert text(f"<div>{story}</div><div><article>Card one</article><article>Card two</article></div>") == [story.strip()]
+    assert text("<section class='form-page'>Only text</section>") == ["Only text"]
+    assert text("<article>Verbs<p id='form-of-verbs'>go, went</p><div class='social-history'>Past</div></article>") == ["Verbs", "go, went", "Past"]
+    assert text("<head><title>T</title><p>No end of the head, <script>x</script>one block") == ["No end of the head, one block"]
+
+
+def test_repeated_menu_goes_without_a_name(spark):
+    """Made-up site: its menu has no telling tag or name and is longer than the stories."""
+    menu = "".join(f"<li>Department {k} of the shop</li>" for k in range(9))
+    rows = [(f"http://shop.example/{i}", f"<body><div class='q'><ul>{menu}</ul></div><div class='r'><p>Story {i}</p></div></body>") for i in range(20)]
+    assert extract(spark, rows) == [f"Story {i}" for i in range(20)]
+
+
 def test_pages_table(spark, data_dir):
     """The pages hold one article element each: its text without tags is the result."""
     rows = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
@@ -65,7 +84,7 @@ def test_pages_table(spark, data_dir):
 
 
 def test_deep_and_broken_markup():
-    assert Page("<div>" * 3000 + "x").article()[0][1] == "x"
+    assert Page("<div>" * 50_000 + "x").article()[0][1] == "x"
     assert [t for _, t in Page("</p></div>a<p>b</i></b><table><tr><td>c<td>d</table>e < f").article()] == ["a", "b", "c", "d", "e < f"]
 
 
