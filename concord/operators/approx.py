@@ -1,8 +1,8 @@
 """Approximate answers for very large tables, each with a stated error bound.
 
 * distinct keys: HLL sketches (relative standard error about 0.4%).
-* heavy keys: per-partition summaries that keep only locally heavy keys, so
-  one scan and a tiny shuffle find every key above a share of the rows.
+* heavy keys: frequent-item sketches of bounded size, so one scan and a small
+  shuffle find every key above a share of the rows.
 * lag quantiles: a logarithmic histogram (1% relative error) aggregated in
   Spark; the histogram has a bounded number of buckets per system.
 * missing keys: row counts per 64-bit fingerprint of the key, which never
@@ -13,9 +13,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,42 +51,30 @@ def approx_distinct_keys(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, lg_k
     return est.select(F.inline(rows))
 
 
-def _local_heavy(threshold_share: float):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            vc = pdf.groupby(["source_system", "customer_id"], sort=False).size()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.astype("int64")
-        totals = counts.groupby(level=0).sum()
-        limit = totals.reindex(counts.index.get_level_values(0)).to_numpy() * threshold_share
-        heavy = counts[counts.to_numpy() > limit].reset_index(name="rows")
-        yield heavy
-
-    return summarise
-
-
 def approx_heavy_keys(
-    a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, report_share: float = 0.0095, counters: int = 20000
+    a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, report_share: float = 0.0095, counters: int = 65536, groups: int = 256
 ) -> DataFrame:
     """Usable keys holding more than about `report_share` of their system's rows, with estimated counts.
 
-    Each partition keeps only keys above 1/`counters` of its own rows, so a
-    key's estimate undercounts by at most (system rows)/`counters` and never
-    overcounts. With the defaults every key above 1% is reported, none below
-    0.9%, and estimates are within 0.6% of the true count.
+    One scan fills frequent-item sketches of at most `counters` keys each, so
+    memory and shuffle don't grow with the number of keys. They merge in two
+    levels, like those of `approx_distinct_keys`. An estimate is off by at most
+    3.5/`counters` of the system's rows. With the defaults every key above 1% is
+    reported, none below 0.9%, and estimates are within 0.6% of the true count.
     """
     tagged = tag_sources(a.select(spec.key), b.select(spec.key))
-    local = tagged.where(key_usable(spec)).mapInPandas(_local_heavy(1.0 / counters), "source_system STRING, customer_id STRING, rows BIGINT")
-    merged = local.groupBy(SIDE, "customer_id").agg(F.sum("rows").alias("rows"))
+    part = F.pmod(F.spark_partition_id(), F.lit(groups)).alias("part")
+    usable = tagged.where(key_usable(spec)).groupBy(SIDE, part)
+    sketches = usable.agg(F.call_function("approx_top_k_accumulate", F.col(spec.key), F.lit(counters)).alias("sketch"))
+    merged = sketches.groupBy(SIDE).agg(F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"))
+    most = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(1 / report_share) + 1))
     # Shares are of all rows, those with unusable keys too. Two rows, one per system: bounded and safe to broadcast.
     totals = tagged.groupBy(SIDE).agg(F.count("*").alias("total"))
     return (
-        merged.join(F.broadcast(totals), SIDE)
-        .where(F.col("rows") > F.col("total") * report_share)
-        .select(SIDE, "customer_id", F.col("rows").cast("double").alias("estimated_rows"))
+        merged.select(SIDE, F.inline(most))
+        .join(F.broadcast(totals), SIDE)
+        .where(F.col("count") > F.col("total") * report_share)
+        .select(SIDE, F.col("item").alias("customer_id"), F.col("count").cast("double").alias("estimated_rows"))
     )
 
 

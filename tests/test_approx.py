@@ -1,5 +1,7 @@
 """Approximate jobs checked against exact answers computed by brute force."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,17 @@ def test_heavy_keys_small_partitions_and_skew(spark):
     assert not any(k[0] == "A" and k[1] != "K0" for k in got)
 
 
+def test_heavy_keys_time_grows_no_faster_than_the_rows(spark):
+    # Made-up keys: three million different ones in one partition, and one that holds a fiftieth of the rows.
+    key = F.when(F.col("id") % 50 == 0, "K").otherwise(F.concat(F.lit("k"), F.col("id").cast("string")))
+    a = spark.range(0, 3_000_000, 1, 1).select(key.alias("customer_id"))
+    started = time.monotonic()
+    got = approx.approx_heavy_keys(a, a.where("false")).collect()
+    assert [(r.source_system, r.customer_id) for r in got] == [("A", "K")]
+    assert got[0].estimated_rows == pytest.approx(60_000, rel=0.01)
+    assert time.monotonic() - started < 60
+
+
 def test_lag_quantiles_within_two_percent(spark, base):
     updates = read_table(spark, base, "customer_updates").dropDuplicates(["change_id"])
     lags = (
