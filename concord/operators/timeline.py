@@ -205,8 +205,13 @@ def findings_by_day(a: DataFrame, b: DataFrame, updates: DataFrame, spec: Spec =
     return key_findings_by_day(a, b, updates, spec).unionByName(invalid)
 
 
-def on_days(ranges: DataFrame, days: Sequence) -> DataFrame:
-    """One row for each of `days` that a row's range from_day to to_day covers, with the column day."""
+def covered_days(days: Sequence) -> Column:
+    """Those of `days` that a row's range from_day to to_day covers, as an array."""
     listed = F.array(*[F.lit(d) for d in days]).cast("array<date>")
     covers = lambda d: F.coalesce(F.col("from_day") <= d, F.lit(True)) & F.coalesce(F.col("to_day") > d, F.lit(True))
-    return ranges.withColumn("day", F.explode(F.filter(listed, covers))).drop("from_day", "to_day")
+    return F.filter(listed, covers)
+
+
+def on_days(ranges: DataFrame, days: Sequence) -> DataFrame:
+    """One row for each of `days` that a row's range from_day to to_day covers, with the column day."""
+    return ranges.withColumn("day", F.explode(covered_days(days))).drop("from_day", "to_day")

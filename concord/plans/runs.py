@@ -177,7 +177,8 @@ def backfill_daily_runs(
     for first in range(0, len(open_days), days_at_once):
         part = open_days[first : first + days_at_once]
         run_of_day = F.create_map(*[x for r in part for x in (F.lit(r.day), F.lit(r.run_id).cast("bigint"))])
-        found = timeline.on_days(findings, [r.day for r in part]).withColumn("run_id", run_of_day[F.col("day")])
+        run_ids = F.transform(timeline.covered_days([r.day for r in part]), lambda day: run_of_day[day])
+        found = findings.withColumn("run_ids", run_ids).where(F.size("run_ids") > 0)
         history_store.record_runs(spark, root, found, {r.run_id: (r.system_a_record_count, r.system_b_record_count) for r in part})
     return plan.join(history_store.read_runs(spark, root).select("run_id", "issue_count"), "run_id").select(
         "day", "run_id", "system_a_record_count", "system_b_record_count", "issue_count"

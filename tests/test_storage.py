@@ -1,5 +1,6 @@
 """Write paths: reloads do not stack, failures leave old state readable, retries do not double."""
 
+import collections
 import datetime
 
 import pytest
@@ -112,6 +113,21 @@ def test_backfill_goes_on_where_it_stopped(spark, data_dir, tmp_path, monkeypatc
         assert row.issue_count == sum(want.values())
 
 
+def test_a_finding_of_many_runs_is_numbered_once(spark, tmp_path, monkeypatch):
+    # Made-up findings: each key is missing in B in three runs, but for one that is missing in two.
+    rows = [("MISSING_IN_B", f"K{k}", None, None, None, None, None, [4, 5, 6][k == 0 :]) for k in range(50)]
+    findings = spark.createDataFrame(rows, ", ".join(f"{c} STRING" for c in detect.ISSUE_COLUMNS) + ", run_ids ARRAY<BIGINT>")
+    number, sizes = history_store.number_rows, []
+    monkeypatch.setattr(history_store, "number_rows", lambda df: sizes.append(df.count()) or number(df))
+    root = str(tmp_path / "history")
+    history_store.record_runs(spark, root, findings, {run: (1, 1) for run in (4, 5, 6, 7)})
+    assert sizes == [50]
+    issues = history_store.read_issues(spark, root).collect()
+    assert collections.Counter(r.run_id for r in issues) == {4: 49, 5: 50, 6: 50}
+    assert len({r.issue_id for r in issues}) == 149
+    assert {r.run_id: r.issue_count for r in history_store.read_runs(spark, root).collect()} == {4: 49, 5: 50, 6: 50, 7: 0}
+
+
 def test_stored_history_grows_as_if_built_at_once(spark, data_dir, tmp_path):
     base, root = f"{data_dir}/sf0.001", str(tmp_path / "history")
     a, b = both_systems(spark, base)
