@@ -62,11 +62,15 @@ def mismatch_patterns(a: DataFrame, b: DataFrame, spec: Spec = CUSTOMER, least:
 
     Mismatches are few, so they are grouped first. Only groups with enough of them
     are then counted over all customers; groups wider than such a one have enough too.
+    Customers with the same traits are counted together before they are dealt to their groups.
     """
     sides = _sides(key_grid(a, b, spec, with_rows=True).where(comparable()), spec)
     wrong = sides.where(F.size("fields") > 0).select(SIDE, "own", F.explode("fields").alias("field"))
-    often = _in_groups(wrong, "field").groupBy(*GROUP, "field").agg(F.count(F.lit(1)).alias("mismatches")).where(F.col("mismatches") >= least)
-    customers = _in_groups(sides).join(often.select(*GROUP).distinct(), list(GROUP), "left_semi").groupBy(*GROUP).agg(F.count(F.lit(1)).alias("customers"))
+    wrong = wrong.groupBy(SIDE, "own", "field").agg(F.count(F.lit(1)).alias("n"))
+    often = _in_groups(wrong, "field", "n").groupBy(*GROUP, "field").agg(F.sum("n").alias("mismatches")).where(F.col("mismatches") >= least)
+    alike = sides.groupBy(SIDE, "own").agg(F.count(F.lit(1)).alias("n"))
+    sizes = _in_groups(alike, "n").groupBy(*GROUP).agg(F.sum("n").alias("customers"))
+    customers = sizes.join(often.select(*GROUP).distinct(), list(GROUP), "left_semi")
     rates = often.join(customers, list(GROUP)).withColumn("rate", F.col("mismatches") / F.col("customers"))
 
     wider = rates.where(F.size("traits") > 0).withColumn("w", F.explode(_wider_groups(F.col("traits"), F.col("trait_values"))))

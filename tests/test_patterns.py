@@ -26,3 +26,14 @@ def test_a_planted_cause_is_found_and_chance_is_not(spark):
     names = [r[2] for r in b]
     pick.shuffle(names)
     assert mismatch_patterns(frame(a), frame([r[:2] + (n,) + r[3:] for r, n in zip(b, names)])).isEmpty()
+
+
+def test_customers_are_counted_before_their_groups_are_looked_up(spark):
+    """Every customer is in 16 groups a system: these rows are summed up first, not moved and sorted for the lookup."""
+    empty = spark.createDataFrame([], CUSTOMER_SCHEMA)
+    plan = mismatch_patterns(empty, empty)._jdf.queryExecution().analyzed().toString().splitlines()
+    lookups = [k for k, line in enumerate(plan) if "Join LeftSemi" in line]
+    assert lookups
+    for k in lookups:
+        below = next(line for line in plan[k + 1 :] if "Project" not in line)
+        assert ":- Aggregate" in below or "+- Aggregate" in below, below
