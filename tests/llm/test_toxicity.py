@@ -33,6 +33,20 @@ def test_odd_rows(spark):
     assert got == [False, False, False, True, False, True, False]
 
 
+def test_every_labelled_text_counts(spark):
+    """Made-up texts: of 6,000, a few dozen hold each of the insults, so a part of the rows would leave some unknown."""
+    insults = [f"{a}{b}scum" for a in "bdfgklmn" for b in ("ra", "lo", "ti")]
+    word = F.element_at(F.array(*map(F.lit, insults)), (F.col("id") % 240 / 10).cast("int") + 1)
+    toxic = F.col("id") % 10 == 0
+    text = F.concat(F.lit("you are my "), F.when(toxic, word).otherwise("friend"), F.lit(" number "), F.col("id").cast("string"))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    labels = spark.range(6000).select(F.col("id").alias("doc_id"), toxic.cast("int").alias("toxic"))
+    model = train_toxicity(labels, docs, group_rows=1000)
+    odd = spark.createDataFrame([(w,) for w in [*insults, "friend"]], "word string").select("word", F.concat(F.lit("you are my "), "word").alias("text"))
+    got = {r.word: r.score >= THRESHOLD for r in odd.select("word", toxicity_column(odd, model).alias("score")).collect()}
+    assert got == {w: w != "friend" for w in got}
+
+
 def test_nothing_to_learn_from(spark):
     model = train_toxicity(spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], SCHEMA))
     one = spark.createDataFrame([(1, "text", None, None)], SCHEMA)
