@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from concord.llm.toxicity import THRESHOLD, best_threshold, toxicity_column, train_toxicity
+from concord.llm.toxicity import THRESHOLD, _packed, _unpacked, best_threshold, toxicity_column, train_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -47,6 +48,15 @@ def test_every_labelled_text_counts(spark):
     assert got == {w: w != "friend" for w in got}
 
 
+def test_kept_texts_are_small_and_come_back_whole():
+    texts = pa.array(["", "ein schöner Tag 🌞 ", *(" ".join(f"word{i * k % 97}" for i in range(400)) for k in range(1, 50))])
+    packed = _packed(texts)
+    assert packed.nbytes < texts.nbytes / 2
+    sizes = pa.array([len(t.encode()) for t in texts.to_pylist()])
+    (back,) = _unpacked([pa.RecordBatch.from_arrays([packed, sizes], names=["text", "size"])])
+    assert back["text"].equals(texts)
+
+
 def test_nothing_to_learn_from(spark):
     model = train_toxicity(spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], SCHEMA))
     one = spark.createDataFrame([(1, "text", None, None)], SCHEMA)
