@@ -1,8 +1,12 @@
+import re
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from concord.llm.toxicity import THRESHOLD, _packed, _unpacked, best_threshold, toxicity_column, train_toxicity
+from concord.llm.toxicity import THRESHOLD, TextFilters, _learning, _packed, _unpacked, best_threshold, toxicity_column, train_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -57,6 +61,36 @@ def test_kept_texts_are_small_and_come_back_whole():
     assert back["text"].equals(texts)
 
 
+def test_learning_needs_little_memory():
+    """Made-up texts of 300 words. The hashes of all their words at once would take four times the memory of the texts."""
+    texts = [" ".join(f"word{i * k % 997}" for i in range(300)) for k in range(1, 3001)]
+    group = pa.table({"doc_id": np.arange(3000), "text": texts, "toxic": np.arange(3000) % 2})
+    network = TextFilters.untrained(np.arange(1, 100))
+    work = _learning(SimpleNamespace(value=(network, [np.full(p.shape, 1e-6, np.float32) for p in network.params()])), 0)
+    tracemalloc.start()
+    try:
+        work(group)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_holds_one_python_process(spark, monkeypatch):
+    """Python steps that follow each other without a shuffle run in processes of their own, all at once."""
+    docs = spark.createDataFrame([(i, f"text {i}", "en", None) for i in range(20)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    plans, plain = [], type(docs).mapInArrow
+
+    def noted(self, *args, **more):
+        out = plain(self, *args, **more)
+        plans.append(out._jdf.queryExecution().analyzed().toString())
+        return out
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noted)
+    train_toxicity(labels, docs)
+    assert plans and not [p for p in plans if re.search(r"MapInArrow.*\n(\W*(Project|Filter).*\n)*\W*MapInArrow", p)]
+
+
 def test_nothing_to_learn_from(spark):
     model = train_toxicity(spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], SCHEMA))
     one = spark.createDataFrame([(1, "text", None, None)], SCHEMA)
