@@ -2,6 +2,7 @@
 
 import collections
 import datetime
+import re
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -100,3 +101,24 @@ def test_periods_of_whole_tables(spark, data_dir, folder):
     for moment in sorted(r[9] for r in feed)[:: max(1, len(feed) // 5)]:
         holding = {f for f, spans in periods.items() if any(s <= moment < e for s, e in spans)}
         assert holding == set(model(*at_moment(*rows, feed, moment)))
+
+
+def test_periods_shuffle_each_table_once(spark, data_dir):
+    """Snapshots are dealt by key and changes by key and day; what follows uses that, apart from one shuffle of the periods."""
+    a, b = both_systems(spark, f"{data_dir}/sf0.001")
+    updates = read_table(spark, f"{data_dir}/sf0.001", "customer_updates")
+    plan = timeline.finding_periods(a, b, updates)._jdf.queryExecution().executedPlan().toString()
+    dealt = {re.sub(r"#\d+L?", "", x) for x in re.findall(r"Exchange (hashpartitioning\(.*?\), \w+)", plan)}
+    assert len(dealt) == 4, dealt  # starting states, days of a key (also of the feed), last states of days, periods
+
+
+def test_next_times_with_and_without_days(spark):
+    """Made-up rows: null keys are equal, several times fall on one day, and one key has a null time."""
+    at = lambda day, hour: datetime.datetime(2026, 8, day, hour)
+    times = {None: [at(1, 1), at(1, 2), at(1, 3), at(4, 0)], "x": [None, at(2, 5), at(3, 1), at(3, 2)], "y": [at(2, 2)]}
+    rows = [(k, t, None if t is None else t.date()) for k, ts in times.items() for t in ts]
+    frame = spark.createDataFrame(rows, "k string, at timestamp_ntz, day date")
+    want = {(k, t, after) for k, ts in times.items() for t, after in zip(ts, [*ts[1:], None])}
+    for day in (None, "day"):
+        got = timeline.with_next(frame, ["k"], "at", "after", day=day).select("k", "at", "after").collect()
+        assert len(got) == len(rows) and {tuple(r) for r in got} == want
