op8_licenses: look up license keywords as plain text

Symptom: Nearly all CPU time of the license scan went into texts that mention no license.
Evidence: One case-insensitive pattern of 35 alternatives was tried at every character of every text. Alone it took 17 of the scan's 21 seconds over 0.10 GB. Some alternatives, like "oss" and "docs", are also common in ordinary texts, which then went through all rules.
Fix: Each text is put in lower case once and searched for the keywords as plain strings; a pattern runs only for three phrases whose words all occur. Keywords of addresses are now their whole fixed beginning.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 657 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5976 -> 1944 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 142 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 250 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,8 @@
 """License statements in documents, found with ordered signature rules in plain Spark expressions.
 
-Most documents mention no license: one pattern of general keywords decides
-that. In the others a rule runs only if its own keyword occurs. Rules run in
+Most documents mention no license: a few general keywords decide that, looked
+up as plain text, which costs far less than a pattern that tries them all at
+every character. In the others a rule runs only if its own keyword occurs. Rules run in
 order of priority, and the text that a rule matches is taken out before the
 next one, so a weaker rule cannot report what lies inside a stronger match.
 """
@@ -9,6 +10,8 @@ next one, so a weaker rule cannot report what lies inside a stronger match.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +22,9 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Phrases that are reported wherever their words follow each other.
 BASE_PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
-#: Every base phrase and every name of a license has one of these; words are parted as in `phrase`.
-MENTIONS = ["licen[cs]", "spdx", "copy(?:right|left)", "commons", "cc0", f"cc{GAP}by", "gpl", "cddl", f"public{GAP}domain", "reserved", "reproduced", "hereby", "redistribution", "wtfpl", "bsd", f"no{GAP}attribution"]
+#: Every base phrase and every name of a license has one of these, or the words of one of the phrases below.
+MENTIONS = ["licen", "spdx", "copyleft", "commons", "cc0", "gpl", "cddl", "reserved", "reproduced", "hereby", "redistribution", "wtfpl", "bsd"]
+MENTIONED_PHRASES = ["cc by", "public domain", "no attribution"]
 #: Stands for text that a rule has claimed; no pattern matches across it.
 CLAIMED = " 0claimed0 "
 
@@ -34,16 +38,23 @@ def rules() -> list[tuple[str, str, str, float]]:
     """(label, keyword, pattern, score) in order of priority: identifier tags, then addresses, then names."""
     tags = [(label, "spdx-license-identifier", rf"(?i)spdx-license-identifier:\s*{label.replace('.', '[.]')}(?![0-9a-z])", 1.0) for label in dict.fromkeys(r[0] for r in LICENSES)]
     # An address begins with a fixed part, which is its keyword.
-    addresses = [(label, address.split("\\")[0].split("(")[0], f"(?i){address}", 0.95) for label, _, _, address in LICENSES if address]
+    addresses = [(label, re.split(r"[(\[]", address)[0].replace("\\", ""), f"(?i){address}", 0.95) for label, _, _, address in LICENSES if address]
     names = [(label, keyword, phrase(name.replace(" ?", f"(?:{GAP})?")), 0.6 if label == "reserved" else 0.8) for label, keyword, name, _ in LICENSES]
     return tags + addresses + names
 
 
-def mention() -> str:
-    """The pattern that any text with a base phrase or a match of a rule has: MENTIONS, and the addresses that hold none of them."""
-    plain = "|".join(m for m in MENTIONS if GAP not in m)
-    addresses = {keyword for _, keyword, _, score in rules() if score == 0.95 and not re.search(plain, keyword)}
-    return "(?i)" + "|".join(MENTIONS + sorted(map(re.escape, addresses)))
+def mention_words() -> list[str]:
+    """MENTIONS, and the keywords of the addresses that hold none of them."""
+    addresses = {keyword for _, keyword, pattern, score in rules() if score == 0.95 and not any(m in pattern for m in MENTIONS)}
+    return MENTIONS + sorted(addresses)
+
+
+def mentions_license(text: Column, lower: Column) -> Column:
+    """True for any text with a base phrase or a match of a rule; `lower` is the text in lower case."""
+    words = [F.contains(lower, F.lit(word)) for word in mention_words()]
+    # The words of a phrase are looked up before its pattern.
+    phrases = [reduce(and_, [F.contains(lower, F.lit(w)) for w in p.split()]) & text.rlike(f"(?i){p.replace(' ', GAP)}") for p in MENTIONED_PHRASES]
+    return reduce(or_, words + phrases)
 
 
 def _words(text: Column) -> Column:
@@ -64,7 +75,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     any_base = "|".join(f"(?:{phrase(words)})" for words in BASE_PHRASES.values())
-    docs = docs.select("doc_id", "text", _words(text).alias("n_words"), text.rlike(mention()).alias("mention"))
+    docs = docs.select("doc_id", "text", _words(text).alias("n_words"), F.lower("text").alias("plain"))
+    docs = docs.select("doc_id", "text", "n_words", mentions_license(text, F.col("plain")).alias("mention"))
     has = F.col("mention") & text.rlike(any_base)
     base = F.filter(F.array(*(F.when(text.rlike(phrase(words)), F.lit(label)) for label, words in BASE_PHRASES.items())), lambda x: x.isNotNull())
 

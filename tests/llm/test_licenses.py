@@ -71,3 +71,28 @@ def test_rules_are_many_and_valid():
 
 def test_empty_table(spark):
     assert license_scan(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_unmentioned_texts_skip_the_patterns(spark):
+    """Keywords are looked up as plain text: until one is found, only the words are counted with a pattern."""
+    plan = license_scan(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    mention = next(line for line in plan.splitlines() if "AS mention#" in line)
+    assert "Contains(" in mention and "reserved" in mention and "RLIKE (?i)licen" not in mention
+
+
+def test_mentions_in_any_case_and_parting(spark):
+    """Made-up texts: each is found although its keywords are written oddly, and near misses are not."""
+    cases = {
+        "CC\n--\nBY": "cc-by",
+        "into THE Public  (Domain)": "public-domain",
+        "MIT_No.Attribution": "mit-0",
+        "HTTPS://CURL.SE/docs/COPYRIGHT.html": "curl",
+        "See Mozilla.ORG/MPL for terms \u212a\u0130": "mpl",
+        "https://www.gnu.org/licenses/old-licenses/gpl-2.0.html": "gpl-2.0",
+        "\u0130\u212a All rights\treserved": "reserved",
+        "copyright 2020, docs across php and the sun": "",
+        "a success by accident in a public park of the domain, no such attribution": "",
+    }
+    frame = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(cases)], SCHEMA)
+    got = {list(cases)[r.doc_id]: r.labels for r in license_scan(frame).collect()}
+    assert got == cases
