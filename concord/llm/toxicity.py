op5_toxicity: leave texts without a label out of the join

Symptom: To learn from labelled texts, all texts were shuffled, also those that have no label.
Evidence: Up to the joined texts, 286 MB were shuffled over the 0.51 GB input, though only 40 % of its documents have a label. Over 0.10 GB the query shuffled 118 MB in all.
Fix: A bitmap of hashed ids, 8 MB at most for any number of labels, is broadcast and drops nearly all other texts before they are compressed and shuffled. The join itself stays a merge join. With tens of millions of labels the bitmap fills up and drops fewer texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 681 -> 676 s, shuffle 0.68 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 605 -> 605 MB; at 6 GB of input CPU 5719 -> 4970 s, shuffle 6.80 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 32.22 -> 32.23 GB, longest task 52 -> 41 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 405 -> 430 s, shuffle 0.27 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.01 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 740 -> 740 MB.

@@ -39,6 +39,7 @@ GROUP_ROWS = 5_000
 GROUP_BYTES = 50_000_000
 SCORE_STEPS = 10_000  # thresholds are found from counts of scores, rounded to one of so many steps
 EPOCHS = 5
+ID_BITS = 26  # of a hashed id that texts are filtered by before the join with labels
 THRESHOLD = 0.3
 CHUNK_BYTES = 1 << 19
 HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
@@ -346,6 +347,19 @@ def _thresholds(groups: DataFrame, network: TextFilters, languages: LanguageMode
     return thresholds
 
 
+def likely_labelled(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The texts without most of those that have no label, so they needn't be shuffled; a later join drops the rest.
+
+    A bitmap tells which hashed ids have a label. It takes 8 MB at most, however
+    many labels there are; the more there are, the fewer texts it rules out.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << ID_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    seen = labelled.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("seen"))
+    byte = F.conv(F.hex(F.substring("seen", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(seen), part == F.col("part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("part", "seen")
+
+
 def train_toxicity(labelled: DataFrame, docs: DataFrame, group_rows: int = GROUP_ROWS) -> ToxicityModel:
     """Learn from all rows of `labelled` (doc_id, toxic) and the texts and languages of `docs`.
 
@@ -358,7 +372,7 @@ def train_toxicity(labelled: DataFrame, docs: DataFrame, group_rows: int = GROUP
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     texts = texts.where("text is not null").withColumn("size", F.octet_length("text"))
     sizes = texts.select("doc_id", "size").join(labelled, "doc_id")
-    packed = texts.withColumn("text", F.arrow_udf(_packed, "binary")("text"))
+    packed = likely_labelled(texts, labelled).withColumn("text", F.arrow_udf(_packed, "binary")("text"))
     known = packed.join(labelled.hint("merge"), "doc_id")  # labels grow with the texts, so they are never broadcast
     rows, size = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     groups = known.coalesce(max(1, -(-rows // group_rows), -(-size // GROUP_BYTES))).persist(StorageLevel.DISK_ONLY)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from concord.llm.toxicity import THRESHOLD, TextFilters, _learning, _packed, _unpacked, best_threshold, toxicity_column, train_toxicity
+from concord.llm.toxicity import THRESHOLD, TextFilters, _learning, _packed, _unpacked, best_threshold, likely_labelled, toxicity_column, train_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -100,3 +100,15 @@ def test_nothing_to_learn_from(spark):
 def test_threshold_lies_between_the_labels():
     assert best_threshold(np.array([0.9, 0.8, 0.2, 0.1]), np.array([1, 1, 0, 0])) == 0.5
     assert 0.5 < best_threshold(np.array([0.9, 0.8, 0.7, 0.1]), np.array([1, 1, 0, 0])) < 0.8
+
+
+def test_texts_without_a_label_are_left_out_before_the_join(spark):
+    """No labelled text gets lost, whatever its id; hardly any other stays."""
+    ids = [*range(-3, 20_000), 2**62, -(2**62), None]
+    texts = spark.createDataFrame([(i, "text") for i in ids], "doc_id long, text string")
+    for kind in ("long", "string"):
+        labelled = spark.createDataFrame([(i,) for i in ids if i is not None and i % 5 == 0] * 2, "doc_id long").select(F.col("doc_id").cast(kind))
+        got = [r.doc_id for r in likely_labelled(texts, labelled).collect()]
+        want = {i for i in ids if i is not None and i % 5 == 0}
+        assert len(got) == len(set(got)) and want <= set(got) and len(got) < len(want) + 100
+    assert likely_labelled(texts, labelled.limit(0)).columns == texts.columns
